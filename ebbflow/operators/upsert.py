@@ -41,9 +41,13 @@ def prepare_changes(
     arrival_col: str | None = None,
     keys: Sequence[str] = (KEY,),
     payload: Sequence[str] = PAYLOAD_COLUMNS,
+    load_col: str | None = None,
 ) -> DataFrame:
     """Collapse repeated images and give each its lineage.
 
+    ``load_col`` names a per-row load time (a stream's micro-batch time) to keep
+    instead of ``load_time``.
+
     Grouping by the full payload keeps one row per distinct image; its source is
     the file that arrived first (unknown arrival last), then the smallest path.
     """
@@ -54,7 +58,11 @@ def prepare_changes(
         F.coalesce(arrival, F.to_timestamp(F.lit(_FAR_FUTURE))).alias("at"),
         F.col(source_col).alias("src"),
     )
-    grouped = changes.groupBy(*payload).agg(F.min(pick).alias("_p"))
+    aggs = [F.min(pick).alias("_p")]
+    if load_col:
+        aggs.append(F.max(load_col).alias("_loaded"))
+        load_time = F.col("_loaded")
+    grouped = changes.groupBy(*payload).agg(*aggs)
     return grouped.select(*payload, F.col("_p.src").alias(SOURCE), load_time.alias(LOAD_DATE))
 
 
@@ -96,6 +104,7 @@ def upsert(
     broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
     columns: Sequence[str] = STATE_COLUMNS,
     flag_col: str | None = None,
+    load_col: str | None = None,
 ) -> DataFrame:
     """The target after applying ``changes``.
 
@@ -114,7 +123,7 @@ def upsert(
     elif on_invalid != "skip":
         raise ValueError("on_invalid must be 'error' or 'skip'")
     good = valid_changes(changes, keys, sequence)
-    prepared = prepare_changes(good, load_time, source_col, arrival_col, keys, payload)
+    prepared = prepare_changes(good, load_time, source_col, arrival_col, keys, payload, load_col)
     key_set = good.select(*keys).distinct()
     n_keys = key_set.limit(broadcast_key_limit + 1).count() if broadcast_key_limit > 0 else broadcast_key_limit + 1
     if n_keys <= broadcast_key_limit:

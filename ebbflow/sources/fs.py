@@ -73,3 +73,7 @@ def qualify(spark: SparkSession, p: str) -> str:
     """The fully qualified URI of a path, as file sources report it."""
     fs = filesystem(spark, p)
     return fs.makeQualified(_path(spark, p)).toString()
+
+
+def set_mtime(spark: SparkSession, p: str, epoch_millis: int) -> None:
+    filesystem(spark, p).setTimes(_path(spark, p), int(epoch_millis), -1)
