@@ -105,6 +105,7 @@ def upsert(
     columns: Sequence[str] = STATE_COLUMNS,
     flag_col: str | None = None,
     load_col: str | None = None,
+    order: Sequence[str] = TIEBREAK_COLUMNS,
 ) -> DataFrame:
     """The target after applying ``changes``.
 
@@ -130,10 +131,10 @@ def upsert(
         small = F.broadcast(key_set)
         touched = target.join(small, list(keys), "left_semi")
         untouched = target.join(small, list(keys), "left_anti")
-        merged = merge_state(touched, prepared, keys, sequence, columns=columns, flag_col=flag_col)
+        merged = merge_state(touched, prepared, keys, sequence, order, columns, flag_col)
         kept = untouched.select(*columns, *([F.lit(True).alias(flag_col)] if flag_col else []))
         return kept.unionByName(merged)
-    return merge_state(target, prepared, keys, sequence, columns=columns, flag_col=flag_col)
+    return merge_state(target, prepared, keys, sequence, order, columns, flag_col)
 
 
 def empty_state(spark, schema) -> DataFrame:
