@@ -135,8 +135,3 @@ def upsert(
         kept = untouched.select(*columns, *([F.lit(True).alias(flag_col)] if flag_col else []))
         return kept.unionByName(merged)
     return merge_state(target, prepared, keys, sequence, order, columns, flag_col)
-
-
-def empty_state(spark, schema) -> DataFrame:
-    """An empty current-state table with the given schema."""
-    return spark.createDataFrame([], schema)

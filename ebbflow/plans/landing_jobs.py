@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.model import FEED_COLUMNS, LAND_PATH, SEQUENCE
-from ebbflow.plans.loads import customer_schema
+from ebbflow.model import FEED_COLUMNS, SEQUENCE
 from ebbflow.session import ensure_utc, scratch_dir
 from ebbflow.sources import fs, publish
-from ebbflow.sources.landing import landed_glob, read_landed, relative_source, write_days
+from ebbflow.sources.landing import landed_glob, relative_source, write_days
 from ebbflow.sources.schemas import field_rows, from_document, load_schema, save_schema
 from ebbflow.sources.tables import read_input
 
@@ -57,11 +56,3 @@ def schema_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
             raise ValueError(f"schema {schema_file} changed in the round trip")
         rows.extend((schema_file, *r) for r in field_rows(back))
     return spark.createDataFrame(rows, "schema_file string, position int, name string, type string, nullable boolean")
-
-
-def read_written(spark: SparkSession, root: str) -> DataFrame:
-    return read_landed(spark, root, customer_schema(), lineage=False)
-
-
-def rel_path(spark: SparkSession, root: str):
-    return relative_source(fs.qualify(spark, root)).alias(LAND_PATH)

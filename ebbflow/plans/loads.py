@@ -7,13 +7,11 @@ These jobs take the landing root of a dataset (the folder holding its
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from ebbflow.model import KEY, LOAD_DATE, PAYLOAD_COLUMNS, SEQUENCE, SOURCE
+from ebbflow.model import KEY, LOAD_DATE, PAYLOAD_COLUMNS, SEQUENCE
 from ebbflow.session import ensure_utc
 from ebbflow.sources import fs
 from ebbflow.sources.landing import ALL_DAYS, landed_glob, partition_for, read_landed, relative_source
@@ -189,7 +187,3 @@ def load_run_selections(spark: SparkSession, root: str, runs: DataFrame, schema:
 _RUN_SCHEMA = (
     "run_id bigint, partition_glob string, mode string, rows bigint, valid_rows bigint, distinct_ids bigint, days bigint"
 )
-
-
-def lineage_columns() -> Sequence[str]:
-    return (SOURCE, LOAD_DATE)

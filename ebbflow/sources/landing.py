@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from ebbflow.functions import periods
 from ebbflow.functions.jsonl import JSON_WRITE_OPTIONS
 from ebbflow.model import LOAD_DATE, SOURCE
+from ebbflow.operators.joins import join_checked
 from ebbflow.sources import fs
 
 ALL_DAYS = "*/*/*"
@@ -24,8 +25,8 @@ ALL_DAYS = "*/*/*"
 NEVER_TOO_OLD = "36500d"
 # Setting that selects the landed days of a dataset at run time, per namespace.
 PARTITION_SETTING = "pipeline.{namespace}.partition"
-# Output files per day directory when landing; spreads a heavy day over several tasks.
-FILES_PER_DAY = 4
+# Rows per output file when landing; a heavy day is spread over as many files and tasks as it needs.
+ROWS_PER_FILE = 1_000_000
 
 
 def partition_for(spark: SparkSession, namespace: str, partition: str | None = None) -> str:
@@ -123,19 +124,24 @@ def write_days(
     time_col: str,
     columns: list[str] | None = None,
     file_prefix: str | None = None,
-    files_per_day: int = FILES_PER_DAY,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> list[str]:
     """Write rows as JSON Lines into bare ``root/YYYY/MM/DD`` directories by the UTC day of ``time_col``.
 
-    Rows with a null time are not written.  Times keep six fraction digits.  The
-    rows are written once by Spark into a staging folder beside ``root`` and each
-    day folder is then moved into place (one rename per day, no data copied).
-    Returns the day directories written.
+    Rows with a null time are not written.  Times keep six fraction digits.  Each
+    day is cut into ``ceil(rows / rows_per_file)`` hash slices, so a heavy day is
+    written by many tasks and files stay bounded.  The rows are written once by
+    Spark into a staging folder beside ``root`` and each file is then moved into
+    place (metadata only).  Returns the day directories written.
     """
     spark = df.sparkSession
     columns = columns or df.columns
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(files_per_day))
     rows = df.where(F.col(time_col).isNotNull()).withColumn("_day", periods.day_compact(F.col(time_col)))
+    per_day = rows.groupBy("_day").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_files")
+    )
+    rows = join_checked(rows, per_day, "_day")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.col("_files"))
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     (
         rows.repartition("_day", salt)

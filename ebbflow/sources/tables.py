@@ -72,3 +72,24 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: StructType) -
         return False
     write_snapshot(spark.createDataFrame([], schema), path)
     return True
+
+
+class SnapshotRun:
+    """Tracks the snapshots one run writes and removes its own superseded ones.
+
+    Only snapshots written through this object are ever deleted, and the newest
+    ``keep`` of them stay, so a concurrent reader always finds a complete one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
+        self.spark = spark
+        self.path = path
+        self.keep = keep
+        self.written: list[str] = []
+
+    def write(self, df: DataFrame) -> str:
+        snap = write_snapshot(df, self.path)
+        self.written.append(snap)
+        while len(self.written) > self.keep:
+            fs.delete(self.spark, self.written.pop(0))
+        return snap
