@@ -25,7 +25,10 @@ from ebbflow.model import KEY, PAYLOAD_COLUMNS, SEQUENCE, TEXT_COLUMNS
 TIEBREAK_COLUMNS = [*TEXT_COLUMNS, "created"]
 
 # Width of the time slices that split one key's history across tasks (see with_neighbor).
-DEFAULT_SLICE_SECONDS = 86_400
+# An ordinary key has about one version per slice either way, so narrow slices cost
+# nothing; a hot key is cut into at most 525,600 slices a year, each a small task,
+# and its boundary table of one row per slice still fits one task.
+DEFAULT_SLICE_SECONDS = 60
 
 
 def is_valid_change(key: str = KEY, sequence: str = SEQUENCE) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbflow.functions import periods
 from ebbflow.functions.jsonl import roundtrip
 from ebbflow.model import FEED_COLUMNS, KEY, LAND_PATH, PAYLOAD_COLUMNS, SEQUENCE, TEXT_COLUMNS
-from ebbflow.operators.changes import feed_versions, max_before, valid_changes
+from ebbflow.operators.changes import DEFAULT_SLICE_SECONDS, feed_versions, max_before, valid_changes
 from ebbflow.operators.joins import join_checked
 from ebbflow.operators.sketches import QUANTILE_ACCURACY, lower_quantile_exact
 from ebbflow.session import ensure_utc
@@ -66,6 +66,44 @@ def approx_heavy_ids(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of change: how concentrated the day's changes are on one key.
+
+    Reports the day's valid change rows and distinct keys, the heaviest key
+    (most rows, then smallest id) with its row count and share of the day, and
+    the most distinct versions any one key has inside one time slice of the
+    per-key history windows.  The last figure is the size of the largest window
+    task the history jobs run, which is what the slice width must keep small.
+
+    Everything is an aggregate with a partial step per task; the hot key is
+    pre-counted before each shuffle and no group is ever ranked whole.
+    """
+    valid = valid_changes(_feed(spark, folder)).select(KEY, SEQUENCE, F.to_date(SEQUENCE).alias("day"))
+    per_key = valid.groupBy("day", KEY).agg(F.count(F.lit(1)).alias("n"))
+    days = per_key.groupBy("day").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("keys"),
+        F.max(F.struct(F.col("n"), (-F.col(KEY)).alias("neg_id"))).alias("_top"),
+    )
+    micros = F.lit(DEFAULT_SLICE_SECONDS * _MICROS_PER_SECOND)
+    per_slice = (
+        valid.select(KEY, SEQUENCE, "day", F.floor(F.unix_micros(F.col(SEQUENCE)) / micros).alias("_slice"))
+        .groupBy("day", KEY, "_slice")
+        .agg(F.count_distinct(SEQUENCE).alias("v"))
+        .groupBy("day")
+        .agg(F.max("v").alias("largest_slice_versions"))
+    )
+    return days.join(per_slice, "day").select(
+        "day",
+        "rows",
+        "keys",
+        (-F.col("_top.neg_id")).alias("heaviest_id"),
+        F.col("_top.n").alias("heaviest_rows"),
+        (F.col("_top.n") / F.col("rows")).alias("heaviest_share"),
+        "largest_slice_versions",
+    )
+
+
 def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per month of change: median and 95th percentile of the delay until its file arrived."""
     feed = _feed(spark, folder).where(F.col(SEQUENCE).isNotNull()).select(SEQUENCE, LAND_PATH)

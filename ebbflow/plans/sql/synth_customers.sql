@@ -1,8 +1,6 @@
 -- Ten million seeded customers: words at md5-derived positions of their lists, other attributes by rule.
 WITH ids AS (
     SELECT i AS id FROM range(10000000) t(i)
-), sizes AS (
-    SELECT list_name, count(*) AS n FROM word_lists GROUP BY list_name
 ), h AS (
     SELECT id,
            ('0x' || substr(md5('0|' || id || '|title|0'), 1, 8))::BIGINT AS h_title,
@@ -18,28 +16,40 @@ WITH ids AS (
            ('0x' || substr(md5('0|' || id || '|postcode|0'), 1, 8))::BIGINT AS h_postcode,
            ('0x' || substr(md5('0|' || id || '|address_street|0'), 1, 8))::BIGINT AS h_street
     FROM ids
+), p AS (
+    -- Word positions: each hash modulo the size of its list (the sizes are uncorrelated scalars).
+    SELECT h.*,
+           h_title % (SELECT count(*) FROM word_lists WHERE list_name = 'title') AS p_title,
+           h_first % (SELECT count(*) FROM word_lists WHERE list_name = 'first_name') AS p_first,
+           h_last % (SELECT count(*) FROM word_lists WHERE list_name = 'last_name') AS p_last,
+           h_job % (SELECT count(*) FROM word_lists WHERE list_name = 'job') AS p_job,
+           h_email % (SELECT count(*) FROM word_lists WHERE list_name = 'email_domain') AS p_email,
+           h_city % (SELECT count(*) FROM word_lists WHERE list_name = 'city') AS p_city,
+           h_country % (SELECT count(*) FROM word_lists WHERE list_name = 'country') AS p_country,
+           h_street % (SELECT count(*) FROM word_lists WHERE list_name = 'street') AS p_street
+    FROM h
 ), w AS (
-    SELECT list_name, position, word FROM word_lists
+    SELECT list_name, CAST(position AS BIGINT) AS position, word FROM word_lists
 )
-SELECT h.id,
+SELECT p.id,
        wt.word AS title,
        wf.word AS first_name,
        wl.word AS last_name,
-       strftime(DATE '1940-01-01' + CAST(h.h_dob % 23725 AS INTEGER), '%Y-%m-%d') AS dob,
+       strftime(DATE '1940-01-01' + CAST(p.h_dob % 23725 AS INTEGER), '%Y-%m-%d') AS dob,
        wj.word AS job,
-       '555-' || lpad(CAST(h.h_phone % 10000 AS VARCHAR), 4, '0') AS contact_phone,
+       '555-' || lpad(CAST(p.h_phone % 10000 AS VARCHAR), 4, '0') AS contact_phone,
        lower(wf.word) || '.' || lower(wl.word) || '@' || wd.word AS contact_email,
-       CAST(1 + h.h_no % 400 AS VARCHAR) AS address_no,
+       CAST(1 + p.h_no % 400 AS VARCHAR) AS address_no,
        wc.word AS address_city,
        wk.word AS address_country,
-       lpad(CAST(h.h_postcode % 100000 AS VARCHAR), 5, '0') AS address_postcode,
+       lpad(CAST(p.h_postcode % 100000 AS VARCHAR), 5, '0') AS address_postcode,
        ws.word AS address_street
-FROM h
-JOIN w wt ON wt.list_name = 'title' AND wt.position = h.h_title % (SELECT n FROM sizes WHERE list_name = 'title')
-JOIN w wf ON wf.list_name = 'first_name' AND wf.position = h.h_first % (SELECT n FROM sizes WHERE list_name = 'first_name')
-JOIN w wl ON wl.list_name = 'last_name' AND wl.position = h.h_last % (SELECT n FROM sizes WHERE list_name = 'last_name')
-JOIN w wj ON wj.list_name = 'job' AND wj.position = h.h_job % (SELECT n FROM sizes WHERE list_name = 'job')
-JOIN w wd ON wd.list_name = 'email_domain' AND wd.position = h.h_email % (SELECT n FROM sizes WHERE list_name = 'email_domain')
-JOIN w wc ON wc.list_name = 'city' AND wc.position = h.h_city % (SELECT n FROM sizes WHERE list_name = 'city')
-JOIN w wk ON wk.list_name = 'country' AND wk.position = h.h_country % (SELECT n FROM sizes WHERE list_name = 'country')
-JOIN w ws ON ws.list_name = 'street' AND ws.position = h.h_street % (SELECT n FROM sizes WHERE list_name = 'street')
+FROM p
+JOIN (SELECT position, word FROM w WHERE list_name = 'title') wt ON wt.position = p.p_title
+JOIN (SELECT position, word FROM w WHERE list_name = 'first_name') wf ON wf.position = p.p_first
+JOIN (SELECT position, word FROM w WHERE list_name = 'last_name') wl ON wl.position = p.p_last
+JOIN (SELECT position, word FROM w WHERE list_name = 'job') wj ON wj.position = p.p_job
+JOIN (SELECT position, word FROM w WHERE list_name = 'email_domain') wd ON wd.position = p.p_email
+JOIN (SELECT position, word FROM w WHERE list_name = 'city') wc ON wc.position = p.p_city
+JOIN (SELECT position, word FROM w WHERE list_name = 'country') wk ON wk.position = p.p_country
+JOIN (SELECT position, word FROM w WHERE list_name = 'street') ws ON ws.position = p.p_street
