@@ -42,3 +42,12 @@ def sf01():
 @pytest.fixture()
 def tmp_root():
     return tempfile.mkdtemp(prefix="ebbflow-run-")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    """Small tables with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
