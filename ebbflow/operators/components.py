@@ -3,8 +3,11 @@
 Nodes sharing a group are linked; components are the transitive closure.  No
 pairs are ever formed: each round takes the smallest label per group and then
 per node (both aggregates with map-side partial steps, so a group holding a
-third of all nodes is pre-reduced in every task).  Lineage is cut with a
-reliable checkpoint in the shared checkpoint folder each round.
+third of all nodes is pre-reduced in every task).  Each round also lets every
+node take its label's own label (pointer jumping): a label is always a node of
+the same component, so this only lowers labels, and a chain of n nodes settles
+in about log n rounds instead of n.  Lineage is cut with a reliable checkpoint
+in the shared checkpoint folder each round.
 """
 
 from __future__ import annotations
@@ -30,11 +33,20 @@ def connected_components(members: DataFrame, node: str, group: str, max_rounds:
         step = labels.join(node_min, node, "left").select(
             node,
             F.least(F.col("component"), F.coalesce(F.col("_n"), F.col("component"))).alias("component"),
-            (F.col("_n") < F.col("component")).alias("_moved"),
+            F.coalesce(F.col("_n") < F.col("component"), F.lit(False)).alias("_moved"),
         )
         step = step.checkpoint()
-        moved = step.where(F.col("_moved")).limit(1).count()
-        labels = step.drop("_moved")
+        # The label's own label; a large component's label is a skewed key here, which
+        # adaptive skew-join handling splits.
+        of_label = step.select(F.col(node).alias("_l"), F.col("component").alias("_ll"))
+        jumped = step.join(of_label, step["component"] == of_label["_l"], "left").select(
+            node,
+            F.least(F.col("component"), F.coalesce(F.col("_ll"), F.col("component"))).alias("component"),
+            (F.col("_moved") | F.coalesce(F.col("_ll") < F.col("component"), F.lit(False))).alias("_moved"),
+        )
+        jumped = jumped.checkpoint()
+        moved = jumped.where(F.col("_moved")).limit(1).count()
+        labels = jumped.drop("_moved")
         if moved == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

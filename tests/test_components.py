@@ -3,6 +3,8 @@
 import random
 
 from ebbflow.operators.components import connected_components
+from ebbflow.plans import current_state, reference_sql
+from tests.compare import duckdb_rows
 
 
 def union_find(pairs):
@@ -37,3 +39,24 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(pairs, "id bigint, grp string")
     got = {r.id: r.component for r in connected_components(df, "id", "grp").collect()}
     assert got == union_find(pairs)
+
+
+def test_long_chain_settles_within_the_round_limit(spark):
+    # 300 nodes linked one after another: plain propagation would need about 300 rounds.
+    pairs = [(i, f"link{i}") for i in range(300)] + [(i + 1, f"link{i}") for i in range(300)]
+    pairs += [(1000, "alone")]
+    df = spark.createDataFrame(pairs, "id bigint, grp string")
+    got = {r.id: r.component for r in connected_components(df, "id", "grp", max_rounds=40).collect()}
+    assert got == union_find(pairs)
+
+
+def test_contact_clusters_match_union_find(spark, odd):
+    _, rows = duckdb_rows(odd, reference_sql.load("latest_contact_directory"))
+    pairs = [(i, "e:" + e) for i, e, _, _ in rows if e] + [(i, "p:" + p) for i, _, p, _ in rows if p]
+    comp = union_find(pairs)
+    sizes = {}
+    for c in comp.values():
+        sizes[c] = sizes.get(c, 0) + 1
+    want = {(n, c, sizes[c]) for n, c in comp.items() if sizes[c] >= 2}
+    got = {tuple(r) for r in current_state.shared_contact_clusters(spark, odd).collect()}
+    assert want and got == want
