@@ -164,6 +164,17 @@ def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return _sliding(values, size, np.minimum)
 
 
+def sliding_max(values: np.ndarray, size: int) -> np.ndarray:
+    """The greatest of every `size` neighbouring values."""
+    return _sliding(values, size, np.maximum)
+
+
+def spread(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers starts[i], starts[i] + 1, ... (counts[i] of them) for every i, each with its i."""
+    each = np.repeat(np.arange(len(starts)), counts)
+    return each, starts[each] + np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def covered(starts: np.ndarray, size: int, total: int) -> np.ndarray:
     """Which of `total` positions lie in a window of `size` that begins at one of `starts`."""
     change = np.zeros(total + 1, dtype=np.int64)
@@ -177,8 +188,12 @@ def signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.uint64, copy=False).view(np.int64))
 
 
-def map_texts(docs: DataFrame, schema: str, measure: Callable[[Texts], list]) -> DataFrame:
-    """doc_id and, for each row's text, the columns of `schema` that `measure` returns for a slice of rows."""
+def map_texts(docs: DataFrame, schema: str, measure: Callable[[Texts], list], many: bool = False) -> DataFrame:
+    """doc_id and, for each row's text, the columns of `schema` that `measure` returns for a slice of rows.
+
+    With many, a row may give any number of rows: the first list then holds the row
+    number, within the slice, that each result belongs to.
+    """
     rows = docs.select("doc_id", "text")
     full = StructType([rows.schema["doc_id"], *StructType.fromDDL(schema)])
 
@@ -187,6 +202,8 @@ def map_texts(docs: DataFrame, schema: str, measure: Callable[[Texts], list]) ->
             for texts in texts_of(batch.column("text")):
                 ids = batch.column("doc_id").slice(texts.first_row, len(texts))
                 columns = [pa.array(x) for x in measure(texts)]
+                if many:
+                    ids = ids.take(columns.pop(0))
                 yield pa.RecordBatch.from_arrays([ids, *columns], names=full.names)
 
     return rows.mapInArrow(run, full)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbflow.llm.arrays import RangeHash, Texts, covered, mix, rows_of, texts_of
+from ebbflow.llm.arrays import RangeHash, Texts, covered, mix, rows_of, spread, texts_of
 from ebbflow.sources.tables import read_input
 
 #: A 1 is a word that counts. Any 5 right words in a row match the first mask, and wrong words can lie in the gaps of the others.
@@ -88,8 +88,8 @@ def _overlaps(texts: Texts, known: Passages) -> Iterator[tuple[int, int, int, in
         low, high = (np.searchsorted(known.seeds, seeds[at], side) for side in ("left", "right"))
         count = high - low
         at, low, count = at[count > 0], low[count > 0], count[count > 0]
-        each = np.repeat(np.arange(len(at)), count)
-        place = known.places[low[each] + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)]
+        each, seed = spread(low, count)
+        place = known.places[seed]
         passage = np.searchsorted(known.offsets, place, "right") - 1
         # Where the passage's first word would lie.
         pairs.append(np.stack((rows[at[each]], passage, at[each] - (place - known.offsets[passage])), axis=1))
