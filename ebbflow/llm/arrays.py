@@ -36,6 +36,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
+def running(values: np.ndarray) -> np.ndarray:
+    """Sums of the first 0, 1, 2, ... hashes, modulo 2 ** 64."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values, out=sums[1:])
+    return sums
+
+
 @lru_cache(maxsize=8)
 def _powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, dtype=np.uint64)
@@ -51,8 +58,7 @@ class RangeHash:
     """Hashes of any ranges of one array of values, each in constant time."""
 
     def __init__(self, values: np.ndarray):
-        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * powers(_BASE, len(values)), out=self.sums[1:])
+        self.sums = running(values * powers(_BASE, len(values)))
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * powers(_BASE_INVERSE, len(self.sums))[starts])
