@@ -17,17 +17,15 @@ from pyspark.sql import functions as F
 
 from ebbflow.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
 
-
-def connected_components(members: DataFrame, node: str, group: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(members: DataFrame, node: str, group: str) -> DataFrame:
     """(node, component) for every node of ``members``; component = smallest node of its component."""
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
     m = members.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
     m = m.checkpoint()
     labels = m.select(node).distinct().withColumn("component", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         group_min = m.join(labels, node).groupBy(group).agg(F.min("component").alias("_g"))
         node_min = m.join(group_min, group).groupBy(node).agg(F.min("_g").alias("_n"))
         step = labels.join(node_min, node, "left").select(
@@ -49,4 +47,3 @@ def connected_components(members: DataFrame, node: str, group: str, max_rounds:
         labels = jumped.drop("_moved")
         if moved == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
