@@ -102,7 +102,8 @@ def repeated_starts(docs: DataFrame, units: Callable[[Texts], Units], window: in
                 pieces = [data[a:b] for a, b in zip(u.starts[first].tolist(), u.ends[last].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([*(w.field(f) for f in ("seed", "body", "copies", "hot")), pa.array(pieces, pa.binary())], names=["seed", "body", "copies", "hot", "text"])
 
-    pieces = docs.join(per_doc, "doc_id").select("text", "wanted").mapInArrow(cut, "seed long, body long, copies long, hot boolean, text binary")
+    # All columns are read, so that a caller's own join with `docs` can use the same shuffled rows.
+    pieces = docs.join(per_doc, "doc_id").select(*docs.columns, "wanted").mapInArrow(cut, "seed long, body long, copies long, hot boolean, text binary")
 
     def resolve(group: pa.Table) -> pa.Table:
         found = []
@@ -137,11 +138,9 @@ def repeated_starts(docs: DataFrame, units: Callable[[Texts], Units], window: in
 def remove_repeats(docs: DataFrame, units: Callable[[Texts], Units], window: int, seed: int, compare: Compare, schema: str, report: Callable, most_texts: int = MOST_TEXTS) -> DataFrame:
     """doc_id and the columns that `report` makes of each slice of rows: it gets the texts, their units and which of these are covered."""
     # Repeated ids with different texts are documents of their own.
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.col("doc_id").alias("own_id"), "text")
     found = repeated_starts(keyed, units, window, seed, compare, most_texts)
-    ids = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").alias("own_id"), "text")
-    whole = ids.join(found.withColumnRenamed("doc_id", "key"), "key", "left")
-    marked = whole.select(F.col("own_id").alias("doc_id"), "text", "found")
+    marked = keyed.join(found, "doc_id", "left").select(F.col("own_id").alias("doc_id"), "text", "found")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
