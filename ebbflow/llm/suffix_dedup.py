@@ -26,15 +26,19 @@ CHAIN = 512
 def suffix_array(values: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of `values` (integers from 1) in sorted order."""
     size = len(values)
-    rank = values.astype(np.int64)
-    todo, span = np.arange(size), 1
-    array = np.argsort(rank, kind="stable")
-    ordered = rank[array]
+    # The first sort takes as many units at once as fit one number.
+    bits = int(values.max()).bit_length()
+    span = 63 // bits
+    packed = np.zeros(size, np.int64)
+    for ahead in range(span):
+        packed <<= bits
+        packed[: max(0, size - ahead)] |= values[ahead:]
+    array = np.argsort(packed)
+    ordered = packed[array]
     first = np.concatenate(([True], ordered[1:] != ordered[:-1]))
     rank = np.empty(size, np.int64)
     rank[array] = np.maximum.accumulate(np.where(first, np.arange(size), 0))
-    tied = ~(first & np.append(first[1:], True))
-    slots = np.flatnonzero(tied)
+    slots = np.flatnonzero(~(first & np.append(first[1:], True)))
     while len(slots):
         todo = array[slots]
         after = todo + span
