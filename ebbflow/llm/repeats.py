@@ -27,7 +27,7 @@ from ebbflow.session import scratch_dir
 #: Seeds with more different texts than this have their windows counted as rows.
 MOST_TEXTS = 20_000
 #: Runs for each comparison group; about a tenth of them need comparing.
-GROUP_RUNS = 40_000
+GROUP_RUNS = 8_000
 
 
 @dataclass
