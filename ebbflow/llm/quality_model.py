@@ -19,7 +19,7 @@ from ebbflow.sources.tables import read_input
 
 BITS = 18
 #: At most so many labelled documents are used for training.
-SAMPLE = 12_000
+SAMPLE = 6_000
 EPOCHS = 3
 THRESHOLD = 0.7
 _CLASSES = np.arange(256)

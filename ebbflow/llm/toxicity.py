@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +48,14 @@ def _row_buckets(texts: Texts, used: np.ndarray | None = None) -> tuple[np.ndarr
     return keys >> BITS, keys & ((1 << BITS) - 1)
 
 
-def _word_lists(texts: Texts) -> list:
-    rows, buckets = _row_buckets(texts)
-    offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-    return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(buckets.astype(np.int32)))]
+def _word_lists(texts: Texts, used: np.ndarray | None = None) -> list:
+    """Each row's buckets, and at the end one that every row has."""
+    rows, buckets = _row_buckets(texts, used)
+    rows = np.concatenate((rows, np.arange(len(texts))))
+    buckets = np.concatenate((buckets, np.full(len(texts), 1 << BITS)))
+    order = np.argsort(rows, kind="stable")
+    offsets = np.searchsorted(rows[order], np.arange(len(texts) + 1)).astype(np.int32)
+    return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(buckets[order].astype(np.int32)))]
 
 
 class _Docs:
@@ -61,12 +66,6 @@ class _Docs:
         self.words = np.concatenate([np.empty(0, np.int64), *docs]).astype(np.int64)
         self.rows = np.repeat(np.arange(len(docs)), [len(x) for x in docs])
 
-    def keep(self, buckets: np.ndarray) -> None:
-        """Number the given buckets from 0 and forget all others."""
-        at = np.minimum(np.searchsorted(buckets, self.words), max(0, len(buckets) - 1))
-        known = buckets[at] == self.words if len(buckets) else np.zeros(len(at), bool)
-        self.words, self.rows = at[known], self.rows[known]
-
     def margins(self, model: np.ndarray) -> np.ndarray:
         return model[-1] + np.bincount(self.rows, model[self.words], self.count)
 
@@ -78,17 +77,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def _marked(toxic: _Docs, unlabelled: _Docs) -> np.ndarray:
+def marked_buckets(counts: pa.Table, toxic: int, unlabelled: int) -> np.ndarray:
     """Buckets that toxic documents hold far more often than chance and unlabelled text allow (log-likelihood ratio)."""
-    a, b = (np.bincount(x.words, minlength=1 << BITS).astype(float) for x in (toxic, unlabelled))
-    share = (a + b) / (toxic.count + unlabelled.count)
+    a, b = (counts[c].to_numpy().astype(float) for c in ("toxic", "unlabelled"))
+    share = (a + b) / max(1, toxic + unlabelled)
     with np.errstate(divide="ignore", invalid="ignore"):
-        gain = 2 * (np.where(a > 0, a * np.log(a / (share * toxic.count)), 0) + np.where(b > 0, b * np.log(b / (share * unlabelled.count)), 0))
-    return np.flatnonzero((a * unlabelled.count > 2 * b * toxic.count) & (gain > LEAST_GAIN))
+        gain = 2 * (np.where(a > 0, a * np.log(a / (share * toxic)), 0) + np.where(b > 0, b * np.log(b / (share * unlabelled)), 0))
+    return np.sort(counts["bucket"].to_numpy()[(a * unlabelled > 2 * b * toxic) & (gain > LEAST_GAIN)]).astype(np.int64)
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 300, rate: float = 0.1, decay: float = 1e-3) -> np.ndarray:
-    """Weights for each bucket, the bias last.
+def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], marked: np.ndarray, prior: float, steps: int = 300, rate: float = 0.1, decay: float = 1e-3) -> np.ndarray:
+    """Weights for each bucket, the bias last; only the marked buckets, given in order, get one.
 
     Without toxic examples nothing can be learned: every score is then the prior.
     """
@@ -98,9 +97,8 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
     if not toxic or not unlabelled:
         return weights
     p, u = _Docs(toxic), _Docs(unlabelled)
-    marked = _marked(p, u)
     for docs in (p, u):
-        docs.keep(marked)
+        docs.words = np.searchsorted(marked, docs.words)
     model, first, second = np.append(np.zeros(len(marked)), weights[-1]), np.zeros(len(marked) + 1), np.zeros(len(marked) + 1)
     for step in range(1, steps + 1):
         zp, zu = p.margins(model), u.margins(model)
@@ -125,12 +123,20 @@ def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     other = sample_ids(docs.select("doc_id"), UNLABELLED_SAMPLE).withColumn("confirmed", F.lit(False))
     # Both samples are bounded, so their ids can go to every task.
     chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.unionByName(other)), "doc_id")
-    lists = map_texts(chosen.select(F.struct("doc_id", "confirmed").alias("doc_id"), "text"), "words array<int>", _word_lists)
-    rows = lists.select(F.col("doc_id.confirmed").alias("confirmed"), "words").toArrow()
+    chosen = chosen.select(F.struct("doc_id", "confirmed").alias("doc_id"), "text")
+    words = map_texts(chosen, "words array<int>", _word_lists).select("doc_id.confirmed", F.explode("words").alias("bucket"))
+    counts = words.groupBy("bucket").agg(F.count_if("confirmed").alias("toxic"), F.count_if(~F.col("confirmed")).alias("unlabelled")).toArrow()
+    # The last bucket is in every document.
+    every = counts.filter(pc.equal(counts["bucket"], 1 << BITS)).to_pylist()
+    counts = counts.filter(pc.less(counts["bucket"], 1 << BITS))
+    marked = marked_buckets(counts, every[0]["toxic"], every[0]["unlabelled"]) if every else np.empty(0, np.int64)
+    used = np.zeros(1 << BITS, dtype=bool)
+    used[marked] = True
+    few = map_texts(chosen, "words array<int>", lambda texts: _word_lists(texts, used)).select("doc_id.confirmed", "words")
     split = {True: [], False: []}
-    for confirmed, words in zip(rows["confirmed"].to_pylist(), rows["words"].combine_chunks() if rows.num_rows else [], strict=True):
-        split[confirmed].append(words.values.to_numpy(zero_copy_only=False))
-    return fit(split[True], split[False], prior)
+    for row in few.toArrow().to_pylist():
+        split[row["confirmed"]].append(np.array(row["words"][:-1], dtype=np.int64))
+    return fit(split[True], split[False], marked, prior)
 
 
 def _scores(texts: Texts, model: np.ndarray) -> np.ndarray:
