@@ -7,8 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a narrow side (a few columns) that may be shipped to every task.
-BROADCAST_ROW_LIMIT = 5_000_000
+# Bytes of a side that may be shipped to every task.
+BROADCAST_BYTES = 100_000_000
+
+
+def row_bytes(df: DataFrame):
+    """Estimated size of a row: the bytes of its texts, and 16 for any other column."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    return sum(texts, F.lit(16 * len(df.columns)))
 
 
 def join_checked(
@@ -16,12 +22,11 @@ def join_checked(
     small: DataFrame,
     on: Sequence[str] | str,
     how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
+    max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join, broadcasting ``small`` only when it is counted to hold at most ``max_rows`` rows.
+    """Join, broadcasting ``small`` only when its rows measure at most ``max_bytes``.
 
     Beyond the limit the join is left to a shuffle join (with adaptive skew handling).
     """
-    n = small.limit(max_rows + 1).count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
+    size = small.agg(F.sum(row_bytes(small))).first()[0] or 0
+    return big.join(F.broadcast(small) if size <= max_bytes else small, on, how)

@@ -106,9 +106,13 @@ def upsert(
     flag_col: str | None = None,
     load_col: str | None = None,
     order: Sequence[str] = TIEBREAK_COLUMNS,
+    any_source: bool = False,
 ) -> DataFrame:
     """The target after applying ``changes``.
 
+    Where several files hold the winning image, its source is the one that arrived
+    first; with ``any_source`` it is any of them, which saves a shuffle by image.
+
     ``on_invalid`` is ``"error"`` (raise before anything is written when a change
     has a null key or sequence) or ``"skip"`` (ignore such rows; route them to a
     quarantine with :func:`invalid_changes`).
@@ -124,7 +128,11 @@ def upsert(
     elif on_invalid != "skip":
         raise ValueError("on_invalid must be 'error' or 'skip'")
     good = valid_changes(changes, keys, sequence)
-    prepared = prepare_changes(good, load_time, source_col, arrival_col, keys, payload, load_col)
+    if any_source:
+        load_time = F.current_timestamp() if load_time is None else load_time
+        prepared = good.select(*payload, F.col(source_col).alias(SOURCE), load_time.alias(LOAD_DATE))
+    else:
+        prepared = prepare_changes(good, load_time, source_col, arrival_col, keys, payload, load_col)
     key_set = good.select(*keys).distinct()
     n_keys = key_set.limit(broadcast_key_limit + 1).count() if broadcast_key_limit > 0 else broadcast_key_limit + 1
     if n_keys <= broadcast_key_limit:

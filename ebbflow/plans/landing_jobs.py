@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbflow.model import FEED_COLUMNS, SEQUENCE
 from ebbflow.session import ensure_utc, scratch_dir
 from ebbflow.sources import fs, publish
-from ebbflow.sources.landing import landed_glob, relative_source, write_days
+from ebbflow.sources.landing import ONLY_JSON, landed_days, relative_source, write_days
 from ebbflow.sources.schemas import field_rows, from_document, load_schema, save_schema
 from ebbflow.sources.tables import read_input
 
@@ -17,7 +17,7 @@ REPLACE_WEEK = ("2022-01-01", "2022-01-07")
 
 def day_dir_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines per bare day directory of a landing root."""
-    lines = spark.read.text(landed_glob(root)).select(F.col("_metadata.file_path").alias("_f"))
+    lines = spark.read.options(**ONLY_JSON).text(landed_days(root)).select(F.col("_metadata.file_path").alias("_f"))
     rel = relative_source(fs.qualify(spark, root), F.col("_f"))
     return lines.groupBy(F.substring(rel, 1, 10).alias("day_dir")).agg(F.count(F.lit(1)).alias("rows"))
 

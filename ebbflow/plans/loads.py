@@ -14,8 +14,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from ebbflow.model import KEY, LOAD_DATE, PAYLOAD_COLUMNS, SEQUENCE
 from ebbflow.session import ensure_utc
 from ebbflow.sources import fs
-from ebbflow.sources.landing import ALL_DAYS, landed_glob, partition_for, read_landed, relative_source
-from ebbflow.sources.schemas import field_rows, load_schema, retype, save_schema
+from ebbflow.sources.landing import ALL_DAYS, ONLY_JSON, landed_days, partition_for, read_landed, relative_source
+from ebbflow.sources.schemas import Dataset, field_rows, load_schema, retype, save_schema
 from ebbflow.sources.tables import read_snapshot, write_snapshot
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ def json_scan_typed(spark: SparkSession, root: str, schema: StructType | None =
 def json_scan_inferred(spark: SparkSession, root: str) -> DataFrame:
     """Every landed line under one schema inferred from all files (columns in name order)."""
     ensure_utc(spark)
-    df = spark.read.option("mode", "PERMISSIVE").json(landed_glob(root))
+    df = spark.read.options(mode="PERMISSIVE", **ONLY_JSON).json(landed_days(root))
     return df.select(*sorted(df.columns))
 
 
@@ -55,11 +55,15 @@ def partition_select(spark: SparkSession, root: str, partition: str | None = Non
     return df.select(relative_source(fs.qualify(spark, root)).alias("land_path"), KEY, SEQUENCE)
 
 
-def dataset_read(spark: SparkSession, dataset_root: str, schema_root: str, relative_schema_file: str) -> DataFrame:
-    """Read a dataset through its pinned schema document; no inference pass."""
+def dataset_read(spark: SparkSession, lake_root: str, schema_root: str, stage: str, namespace: str, name: str) -> DataFrame:
+    """Read a dataset by name: both its folder and its pinned schema follow from it; no inference pass.
+
+    A name without a pinned schema is an error.
+    """
     ensure_utc(spark)
-    schema = load_schema(spark, schema_root, relative_schema_file)
-    return read_landed(spark, dataset_root, schema, ALL_DAYS, lineage=False)
+    dataset = Dataset(lake_root, name, namespace, stage)
+    schema = load_schema(spark, schema_root, dataset.schema_file)
+    return read_landed(spark, dataset.path, schema, ALL_DAYS, lineage=False)
 
 
 def lineage_source(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -121,7 +125,7 @@ def infer_pinned_schema(spark: SparkSession, root: str, pin_types: dict[str, str
     prev = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")
     try:
-        inferred = spark.read.option("mode", "DROPMALFORMED").json(landed_glob(root)).schema
+        inferred = spark.read.options(mode="DROPMALFORMED", **ONLY_JSON).json(landed_days(root)).schema
     finally:
         spark.conf.set("spark.sql.caseSensitive", prev)
     names = [f.name for f in inferred.fields]
@@ -155,10 +159,9 @@ def load_run_selections(spark: SparkSession, root: str, runs: DataFrame, schema:
     requested = runs.select("run_id", "partition_glob", "mode").collect()
     parts = []
     for run_id, glob, mode in requested:
-        files = fs.glob(spark, landed_glob(root, glob))
-        days = len({f.rsplit("/", 1)[0] for f in files})
+        days = sum(any(n.endswith(".json") for n in fs.list_names(spark, d)) for d in fs.glob(spark, landed_days(root, glob)))
         head = F.lit(run_id).cast("long").alias("run_id"), F.lit(glob).alias("partition_glob"), F.lit(mode).alias("mode")
-        if not files:
+        if not days:
             parts.append(
                 spark.createDataFrame([(run_id, glob, mode, 0, 0, 0, days)], _RUN_SCHEMA)
             )

@@ -6,11 +6,13 @@ file); row data always moves through Spark readers and writers.
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
 def _path(spark: SparkSession, p: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(p)
+    # Named directly: looking the class up package by package takes far longer than the file operation.
+    return JavaClass("org.apache.hadoop.fs.Path", spark.sparkContext._gateway._gateway_client)(p)
 
 
 def filesystem(spark: SparkSession, p: str):

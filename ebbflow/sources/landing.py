@@ -23,6 +23,10 @@ from ebbflow.sources import fs
 ALL_DAYS = "*/*/*"
 # Files a stream must still read even when their modification time is very old.
 NEVER_TOO_OLD = "36500d"
+# Reader option: within the selected day directories, other files than these are left alone.
+ONLY_JSON = {"pathGlobFilter": "*.json"}
+# Files a stream takes at once, so that a long backlog comes in batches of bounded size.
+FILES_PER_TRIGGER = 1000
 # Setting that selects the landed days of a dataset at run time, per namespace.
 PARTITION_SETTING = "pipeline.{namespace}.partition"
 # Rows per output file when landing; a heavy day is spread over as many files and tasks as it needs.
@@ -36,8 +40,9 @@ def partition_for(spark: SparkSession, namespace: str, partition: str | None = N
     return spark.conf.get(PARTITION_SETTING.format(namespace=namespace), ALL_DAYS)
 
 
-def landed_glob(root: str, partition: str = ALL_DAYS) -> str:
-    return f"{root.rstrip('/')}/{partition}/*.json"
+def landed_days(root: str, partition: str = ALL_DAYS) -> str:
+    """Glob over the selected day directories; readers combine it with ``ONLY_JSON``."""
+    return f"{root.rstrip('/')}/{partition}"
 
 
 def with_lineage(df: DataFrame) -> DataFrame:
@@ -64,27 +69,23 @@ def read_landed(
     Values that do not fit their type become null (permissive parse); empty lines
     give no row.  A selection matching no file gives an empty result.
     """
-    pattern = landed_glob(root, partition)
+    pattern = landed_days(root, partition)
     if not fs.glob(spark, pattern):
         empty = spark.createDataFrame([], schema)
         if lineage:
             return empty.withColumns({SOURCE: F.lit(None).cast("string"), LOAD_DATE: F.current_timestamp()})
         return empty
-    df = spark.read.schema(schema).option("mode", "PERMISSIVE").json(pattern)
+    df = spark.read.schema(schema).options(mode="PERMISSIVE", **ONLY_JSON).json(pattern)
     return with_lineage(df) if lineage else df
 
 
-def read_landed_lines(spark: SparkSession, root: str, partition: str = ALL_DAYS) -> DataFrame:
-    """Raw lines of the selected files with the URI of their file (``value``, ``_source``)."""
-    pattern = landed_glob(root, partition)
-    if not fs.glob(spark, pattern):
-        return spark.createDataFrame([], "value string, _source string")
-    return spark.read.text(pattern).select("value", F.col("_metadata.file_path").alias(SOURCE))
+def _stream_options(max_files_per_trigger: int) -> dict[str, str]:
+    return {"maxFileAge": NEVER_TOO_OLD, "maxFilesPerTrigger": str(max_files_per_trigger), **ONLY_JSON}
 
 
-def infer_landed(spark: SparkSession, root: str, partition: str = ALL_DAYS) -> DataFrame:
-    """Scan with one merged schema inferred from every selected line (columns sorted by name)."""
-    return spark.read.option("mode", "PERMISSIVE").json(landed_glob(root, partition))
+def name_stream(spark: SparkSession, root: str, schema: StructType, name: str, partition: str = ALL_DAYS) -> None:
+    """Let later steps read the stream of landed files by a name (``spark.table(name)``); nothing is stored."""
+    stream_landed(spark, root, schema, partition).createOrReplaceTempView(name)
 
 
 def stream_landed(
@@ -92,7 +93,7 @@ def stream_landed(
     root: str,
     schema: StructType,
     partition: str = ALL_DAYS,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     lineage: bool = True,
 ) -> DataFrame:
     """Incremental scan of newly landed files under a pinned schema.
@@ -100,21 +101,16 @@ def stream_landed(
     No file is skipped for its age: late files and files with old modification
     times are read.  Landed files are immutable; new data gets a new file name.
     """
-    reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE").option("maxFileAge", NEVER_TOO_OLD)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.json(landed_glob(root, partition))
+    reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE").options(**_stream_options(max_files_per_trigger))
+    df = reader.json(landed_days(root, partition))
     return with_lineage(df) if lineage else df
 
 
 def stream_landed_lines(
-    spark: SparkSession, root: str, partition: str = ALL_DAYS, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, partition: str = ALL_DAYS, max_files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Incremental raw lines of newly landed files (``value``, ``_source``)."""
-    reader = spark.readStream.option("maxFileAge", NEVER_TOO_OLD)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.text(landed_glob(root, partition))
+    df = spark.readStream.options(**_stream_options(max_files_per_trigger)).text(landed_days(root, partition))
     return df.select("value", F.col("_metadata.file_path").alias(SOURCE))
 
 
@@ -156,9 +152,11 @@ def write_days(
             continue
         day = name[len("_day="):]
         day_dir = f"{day[0:4]}/{day[4:6]}/{day[6:8]}"
-        for i, part in enumerate(sorted(p for p in fs.list_names(spark, f"{staging}/{name}") if p.endswith(".json"))):
-            base = f"{file_prefix}_{day}" if file_prefix else "part"
-            fs.rename(spark, f"{staging}/{name}/{part}", f"{root.rstrip('/')}/{day_dir}/{base}_{i:05d}.json")
+        base = f"{file_prefix}_{day}" if file_prefix else "part"
+        parts = sorted(p for p in fs.list_names(spark, f"{staging}/{name}") if p.endswith(".json"))
+        for i, part in enumerate(parts):
+            number = f"_{i:05d}" if len(parts) > 1 else ""
+            fs.rename(spark, f"{staging}/{name}/{part}", f"{root.rstrip('/')}/{day_dir}/{base}{number}.json")
         days.append(day_dir)
     fs.delete(spark, staging)
     return sorted(days)

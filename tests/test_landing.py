@@ -126,3 +126,18 @@ def test_lines_land_at_their_paths(spark, tmp_root):
     assert write_lines_at(df, tmp_root, "p", "line") == 2
     with open(f"{tmp_root}/2022/01/02/b_late.json", encoding="utf-8") as f:
         assert f.read() == "}{\n"
+
+
+def test_other_files_in_a_selected_day_are_left_alone(spark, tmp_root):
+    schema = "id long, note string"
+    spark.createDataFrame([(1, "a"), (2, "b")], schema).coalesce(1).write.json(f"{tmp_root}/2022/03/05")
+    fs.write_text(spark, f"{tmp_root}/2022/03/05/readme.txt", '{"id": 3}\n')
+    pinned = spark.createDataFrame([], schema).schema
+    assert read_landed(spark, tmp_root, pinned, "2022/03/*").count() == 2
+    assert read_landed(spark, tmp_root, pinned, "2021/*/*").count() == 0
+
+
+def test_a_day_in_one_file_is_named_for_the_day(spark, tmp_root):
+    rows = spark.createDataFrame([(1, "2022-01-06 10:00:00")], "id long, modified string").selectExpr("id", "to_timestamp(modified) as modified")
+    write_days(rows, tmp_root, "modified", file_prefix="crm_customer")
+    assert fs.glob(spark, f"{tmp_root}/2022/01/06/*.json")[0].endswith("/crm_customer_20220106.json")
