@@ -19,8 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of similar ones."""
-    return jaccard_join.keep_one(docs)
+    """One document of each group that shares 80 % of its five-word shingles."""
+    return jaccard_join.keep_one(docs, words_each=5, percent=80)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Similarity join on word n-grams: documents whose shingle sets have a Jaccard similarity of 0.9 or more.
+"""Similarity join on word n-grams: documents whose shingle sets have a high enough Jaccard similarity.
 
-A document's shingles are ordered by a hash. Two similar sets differ in few shingles,
-so if the first part of that order, the prefix, is cut into more ranges than they can
-differ in, they agree on all of some range. A longer prefix puts more shingles
-into each range, all of which must then be shared before two documents are compared.
-How long it is follows the estimated number of documents that agree by chance.
+A prefix is the first few shingles of a set in some order by hash. Similar sets often
+have the same prefix, so over enough orders they all but surely (see MISS) share one.
+Each document starts with short prefixes. Where one is common, and would cost many
+comparisons, its documents go on to prefixes twice as long, all of which must be
+shared. Both documents of a similar pair hold the common prefix, so both go on.
 
-Documents that share a range form candidate clusters; within these the sets are
+Documents that share a prefix form candidate clusters; within these the sets are
 compared exactly. Large clusters are dealt out in blocks, every two of which meet.
 """
 
@@ -28,10 +28,12 @@ from ebbflow.sources.tables import read_input
 SHINGLE = 3
 #: Similarity in percent: 100 * shared >= PERCENT * all.
 PERCENT = 90
-#: Sets of similar size share a size class and are cut alike; each class reaches so many times as far as the one before.
-CLASS_GROWTH = 1.25
-#: How likely two unrelated documents are to share one shingle, at most.
-CHANCE = 0.1
+#: How likely two sets that are only just similar are to share no prefix.
+MISS = 1e-6
+#: A prefix that more documents hold is common.
+COMMON = 10
+#: Sets that are smaller keep to short prefixes.
+LARGE_SET = 64
 BLOCK = 1024
 GROUP_SETS = 2000
 
@@ -54,56 +56,33 @@ def _shingles(texts: Texts, words_each: int) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(rows, np.arange(len(texts) + 1)), grams
 
 
-def size_classes(largest: int) -> np.ndarray:
-    """First sizes of the size classes up to a size."""
-    bounds = [1]
-    while bounds[-1] <= largest:
-        bounds.append(max(bounds[-1] + 1, int(bounds[-1] * CLASS_GROWTH)))
-    return np.array(bounds)
+def prefix_length(percent: int) -> int:
+    """The longest prefix that two large sets, only just similar, share in every second order."""
+    return max(1, int(math.log(0.5) / math.log(percent / 100)))
 
 
-@lru_cache(maxsize=4096)
-def _parts(differ: int, least: int, needed: float) -> int:
-    """Ranges to cut sets of at least `least` shingles into, so that hardly ever so many are empty that only `differ` are left."""
-    parts = differ + 2
-    for _ in range(40):
-        empty = parts * math.exp(-min(needed, least / parts))
-        parts = differ + 2 + int(empty + 2 * math.sqrt(empty))
-    return parts
+@lru_cache(maxsize=64)
+def orders(length: int, least: int, percent: int = PERCENT) -> np.ndarray:
+    """A factor for each order that is needed for prefixes of a length, for sets that hold `least` shingles or more together."""
+    chances = []
+    for union in range(least, least + 400):
+        shared = -(-union * percent // 100)
+        if shared < union:
+            chances.append(math.prod((shared - i) / (union - i) for i in range(length)))
+    count = math.ceil(math.log(MISS) / math.log1p(-min(chances)))
+    return np.random.default_rng(length).integers(0, 2**63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def range_keys(shingles: np.ndarray, needed: float, percent: int = PERCENT) -> np.ndarray:
-    """Keys of the ranges of one ordered shingle set; similar sets have one in common.
-
-    `needed` is how many shared shingles a range should ask for. A set that leaves too
-    many ranges empty is cut a second time (and so on) in another way: two sets that agree
-    on empty ranges alone then both do so, and meet there.
-    """
-    size, keys = len(shingles), []
-    bounds = size_classes(size * 100 // percent + 1)
-    first = np.searchsorted(bounds, size, "right") - 1
-    last = np.searchsorted(bounds, size * 100 // percent, "right") - 1
-    for number in range(first, last + 1):
-        largest = int(bounds[number + 1]) - 1
-        differ = largest * (100 - percent) // percent
-        if differ == 0:
-            continue  # such sets are similar only if they are equal
-        parts = _parts(differ, int(bounds[number]), needed)
-        share = min(1.0, needed * parts / int(bounds[number]))
-        turn = 0
-        while True:
-            spots = shingles if turn == 0 else np.sort(mix(shingles + np.uint64(turn)))
-            prefix = spots[: np.searchsorted(spots, np.uint64(min(2**64 - 1, int(share * 2**64))), "right")]
-            part = ((prefix >> np.uint64(32)).astype(np.float64) / (share * 2**32) * parts).astype(np.int64)
-            edges = np.searchsorted(part, np.arange(parts + 1))
-            full = np.flatnonzero(np.diff(edges))
-            sums = running(mix(prefix))
-            tag = np.uint64(((number * 64 + turn) << 32) + 1) + full.astype(np.uint64)
-            keys.append(mix((sums[edges[full + 1]] - sums[edges[full]]) ^ mix(tag)))
-            if len(full) > differ:
-                break
-            turn, share = turn + 1, 1.0
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+def prefix_keys(shingles: np.ndarray, length: int, factors: np.ndarray) -> np.ndarray:
+    """One key for the prefix in each order; a smaller set is its own prefix."""
+    keys = []
+    step = max(1, (1 << 18) // max(1, len(shingles)))
+    for start in range(0, len(factors), step):
+        spots = shingles * factors[start : start + step, None]
+        if len(shingles) > length:
+            spots = np.partition(spots, length - 1, axis=1)[:, :length]
+        keys.append(mix(mix(spots).sum(axis=1, dtype=np.uint64)))
+    return np.concatenate(keys)
 
 
 def linked(offsets: np.ndarray, shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -134,25 +113,47 @@ def linked(offsets: np.ndarray, shingles: np.ndarray, percent: int = PERCENT) ->
     return first
 
 
-def shingle_sets(docs: DataFrame, needed: float, words_each: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """doc_id, n_shingles, two hashes of the whole set, and its range keys."""
+def shingle_sets(docs: DataFrame, words_each: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """doc_id, n_shingles, two hashes of the whole set, and the keys of its short and long prefixes."""
+    length = prefix_length(percent)
+    smallest = 100 // (100 - percent)  # smaller sets are similar only if they are equal
+
+    def lists(offsets: np.ndarray, shingles: np.ndarray, length: int, least: int, union: int) -> pa.Array:
+        factors = orders(length, union, percent)
+        keys = [prefix_keys(shingles[a:b], length, factors) if b - a >= least else shingles[:0] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        ends = np.concatenate(([0], np.cumsum([len(x) for x in keys]))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), signed(np.concatenate([shingles[:0], *keys])))
 
     def measure(texts: Texts) -> list:
         offsets, shingles = _shingles(texts, words_each)
         sums = [running(mix(shingles + np.uint64(k))) for k in (1, 2)]
-        keys = [range_keys(shingles[a:b], needed, percent) if b > a else shingles[:0] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        ends = np.concatenate(([0], np.cumsum([len(x) for x in keys]))).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), signed(np.concatenate([shingles[:0], *keys])))
-        return [np.diff(offsets), *(signed(x[offsets[1:]] - x[offsets[:-1]]) for x in sums), lists]
-
-    return map_texts(docs, "n_shingles long, set_a long, set_b long, keys array<long>", measure)
-
-
-def _clusters(sets: DataFrame) -> DataFrame:
-    """doc_id and cluster, for documents that share a range key with another."""
-    keys = sets.select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    stars = keys.join(shared.select("key", "first"), "key").select("doc_id", "first").distinct()
+        short = lists(offsets, shingles, length, smallest - 1, smallest)
+        long = lists(offsets, shingles, 2 * length, LARGE_SET * percent // 100, LARGE_SET)
+        return [np.diff(offsets), *(signed(x[offsets[1:]] - x[offsets[:-1]]) for x in sums), short, long]
+
+    return map_texts(docs, "n_shingles long, set_a long, set_b long, short array<long>, long array<long>", measure)
+
+
+def _holders(nodes: DataFrame, keys: str) -> DataFrame:
+    """For each prefix that several documents hold: doc_id, n_shingles, how many hold it, the first, and the first small one."""
+    held = nodes.select("doc_id", "n_shingles", F.explode(keys).alias("key"))
+    small = F.when(F.col("n_shingles") < LARGE_SET, F.col("doc_id"))
+    shared = held.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first"), F.min(small).alias("first_small"))
+    return held.join(shared.where("holders > 1"), "key").drop("key").distinct()
+
+
+def _clusters(nodes: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """doc_id and cluster, for documents that share a prefix with another."""
+    spark = nodes.sparkSession
+    path = scratch_dir(spark, "short-prefixes")
+    _holders(nodes, "short").write.parquet(path)
+    short = spark.read.parquet(path)
+    common = F.col("holders") > COMMON
+    few = short.where(~common).select("doc_id", "first")
+    small = short.where(common & (F.col("n_shingles") < LARGE_SET)).select("doc_id", F.col("first_small").alias("first"))
+    longer = short.where(common & (F.col("n_shingles") >= LARGE_SET * percent // 100)).select("doc_id").distinct()
+    many = _holders(nodes.join(longer, "doc_id"), "long").select("doc_id", "first")
+    stars = few.unionByName(small).unionByName(many).distinct()
     return connected_components(stars, "doc_id", "first").withColumnRenamed("component", "cluster")
 
 
@@ -195,15 +196,13 @@ def similar_groups(docs: DataFrame, block: int = BLOCK, words_each: int = SHINGL
     the same id are one document.
     """
     spark = docs.sparkSession
-    count = docs.count()
-    needed = 1 + math.log(max(count, 1)) / -math.log(CHANCE)
     path = scratch_dir(spark, "shingle-sets")
-    shingle_sets(docs, needed, words_each, percent).write.parquet(path)
+    shingle_sets(docs, words_each, percent).write.parquet(path)
     sets = spark.read.parquet(path)
     usable = sets.where("doc_id is not null and n_shingles > 0")
-    # Equal sets are one node, named by the least id; their keys are equal too.
-    nodes = usable.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    near = _links(docs, _clusters(nodes), block, words_each, percent)
+    # Equal sets are one node, named by the least id; their prefixes are equal too.
+    nodes = usable.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("short").alias("short"), F.first("long").alias("long"))
+    near = _links(docs, _clusters(nodes, percent), block, words_each, percent)
     same = usable.join(nodes.select("n_shingles", "set_a", "set_b", F.col("doc_id").alias("first")), ["n_shingles", "set_a", "set_b"])
     links = near.unionByName(same.select("doc_id", "first")).where("doc_id <> first")
     both = links.unionByName(links.select(F.col("first").alias("doc_id"), "first")).distinct()

@@ -14,7 +14,7 @@ def test_stages_keep_columns_and_take_effect(spark, odd):
         counts.append(kept.count())
     toxic, alone, clean, renamed = counts[1:]
     assert counts[0] > toxic > alone > clean == renamed
-    groups = jaccard_join.similar_groups(kept)
+    groups = jaccard_join.similar_groups(kept, words_each=5, percent=80)
     assert groups.where("doc_id <> component_id").count() == 0
     packs = corpus_pipeline.pack(spark, kept, odd)
     words = kept.selectExpr(r"size(regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+', 0)) as n").where("n > 0").agg({"n": "sum"}).first()[0]

@@ -6,14 +6,14 @@ import re
 import numpy as np
 import pytest
 
-from ebbflow.llm.jaccard_join import keep_one, linked, range_keys, similar_groups
+from ebbflow.llm.jaccard_join import LARGE_SET, keep_one, linked, orders, prefix_keys, prefix_length, similar_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def _shingles(text):
+def _shingles(text, each=3):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 3]) for i in range(len(words) - 2)} if len(words) >= 3 else {tuple(words)} - {()}
+    return {tuple(words[i : i + each]) for i in range(len(words) - each + 1)} if len(words) >= each else {tuple(words)} - {()}
 
 
 def _rows():
@@ -32,10 +32,10 @@ def _rows():
     return [*zip(ids, texts, strict=True), (None, "a b c"), (ids[20], texts[20])]
 
 
-def _expected(rows):
-    sets = [(i, _shingles(t)) for i, t in rows if i is not None]
+def _expected(rows, each=3, percent=90):
+    sets = [(i, _shingles(t, each)) for i, t in rows if i is not None]
     low = {i: i for i, _ in rows}
-    links = [(a, b) for a, x in sets for b, y in sets if a < b and x and y and 100 * len(x & y) >= 90 * len(x | y)]
+    links = [(a, b) for a, x in sets for b, y in sets if a < b and x and y and 100 * len(x & y) >= percent * len(x | y)]
     moved = True
     while moved:
         moved = False
@@ -43,31 +43,34 @@ def _expected(rows):
             least = min(low[a], low[b])
             moved |= low[a] != low[b]
             low[a] = low[b] = least
-    return sorted(((i, len(_shingles(t)), low[i]) for i, t in rows), key=str), len(links)
+    return sorted(((i, len(_shingles(t, each)), low[i]) for i, t in rows), key=str), len(links)
 
 
-@pytest.mark.parametrize("block", [1024, 3])
-def test_components_match_all_pairs(spark, block):
+@pytest.mark.parametrize(("block", "each", "percent"), [(1024, 3, 90), (3, 3, 90), (1024, 5, 80)])
+def test_components_match_all_pairs(spark, block, each, percent):
     rows = _rows()
-    want, links = _expected(rows)
+    want, links = _expected(rows, each, percent)
     assert links > 100
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, component string")
-    assert sorted((tuple(r) for r in similar_groups(docs, block).collect()), key=str) == want
+    assert sorted((tuple(r) for r in similar_groups(docs, block, each, percent).collect()), key=str) == want
 
 
 @pytest.mark.parametrize("percent", [90, 80])
-def test_similar_sets_share_a_range_key(percent):
+def test_similar_sets_share_a_prefix(percent):
     rng = np.random.default_rng(1)
-    for size in (*range(9, 40), 100, 333, 1200):
-        for needed in (1.5, 4.0):
-            for _ in range(20):
-                x = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
-                most = len(x) * (100 - percent) // 100
-                gone = int(rng.integers(0, most + 1))
-                y = np.unique(np.concatenate((rng.permutation(x)[gone:], rng.integers(0, 2**64, most, dtype=np.uint64)[: most - gone])))
-                shared = len(np.intersect1d(x, y))
-                if 100 * shared >= percent * (len(x) + len(y) - shared) and shared < max(len(x), len(y)):
-                    assert len(np.intersect1d(range_keys(x, needed, percent), range_keys(y, needed, percent)))
+    short, smallest = prefix_length(percent), 100 // (100 - percent)
+    for size in (*range(smallest, 40), 100, 333, 1200):
+        for length, least in ((short, smallest), (2 * short, LARGE_SET)):
+            if size < least:
+                continue
+            factors = orders(length, least, percent)
+            for _ in range(40):
+                # As different as similar sets can be; what only one of them has is dealt out at random.
+                union = rng.integers(0, 2**64, size, dtype=np.uint64)
+                alone = size * (100 - percent) // 100
+                cut = int(rng.integers(0, alone + 1))
+                x, y = union[cut:], np.concatenate((union[:cut], union[alone:]))
+                assert np.intersect1d(prefix_keys(x, length, factors), prefix_keys(y, length, factors)).size
 
 
 def test_links_lead_through_other_sets():
