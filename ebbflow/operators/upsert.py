@@ -79,17 +79,18 @@ def merge_state(
 
     With ``flag_col``, adds a boolean telling whether the target row was kept.
     """
-    rest = [c for c in columns if c not in (*keys, sequence, *order)]
-    tagged = target.select(*columns, F.lit(1).alias("_is_target")).unionByName(
-        changes.select(*columns, F.lit(0).alias("_is_target"))
-    )
-    packed = F.struct(
-        F.col(sequence), *[F.col(c) for c in order], F.col("_is_target"), *[F.col(c) for c in rest]
-    )
-    out = tagged.groupBy(*keys).agg(F.max(packed).alias("_w"))
-    flag = [(F.col("_w._is_target") == 1).alias(flag_col)] if flag_col else []
-    picked = out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in columns if c not in keys], *flag)
-    return picked.select(*columns, *([flag_col] if flag_col else []))
+    # Written as text: a job with many small runs would else spend most of its time building column objects.
+    names = [_quoted(c) for c in columns]
+    ranked = [sequence, *order, "_is_target", *(c for c in columns if c not in (*keys, sequence, *order))]
+    tagged = target.selectExpr(*names, "1 AS _is_target").union(changes.selectExpr(*names, "0 AS _is_target"))
+    winner = F.expr(f"max(struct({', '.join(_quoted(c) for c in ranked)})) AS _w")
+    picked = [name if c in keys else f"_w.{name} AS {name}" for c, name in zip(columns, names, strict=True)]
+    flag = [f"_w._is_target = 1 AS {_quoted(flag_col)}"] if flag_col else []
+    return tagged.groupBy(*keys).agg(winner).selectExpr(*picked, *flag)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def upsert(
@@ -129,13 +130,11 @@ def upsert(
         raise ValueError("on_invalid must be 'error' or 'skip'")
     good = valid_changes(changes, keys, sequence)
     if any_source:
-        load_time = F.current_timestamp() if load_time is None else load_time
-        prepared = good.select(*payload, F.col(source_col).alias(SOURCE), load_time.alias(LOAD_DATE))
+        load_time = F.col(load_col) if load_col else F.current_timestamp() if load_time is None else load_time
+        prepared = good.withColumns({SOURCE: F.col(source_col), LOAD_DATE: load_time})
     else:
         prepared = prepare_changes(good, load_time, source_col, arrival_col, keys, payload, load_col)
-    key_set = good.select(*keys).distinct()
-    n_keys = key_set.limit(broadcast_key_limit + 1).count() if broadcast_key_limit > 0 else broadcast_key_limit + 1
-    if n_keys <= broadcast_key_limit:
+    if broadcast_key_limit > 0 and (key_set := good.select(*keys).distinct()).limit(broadcast_key_limit + 1).count() <= broadcast_key_limit:
         small = F.broadcast(key_set)
         touched = target.join(small, list(keys), "left_semi")
         untouched = target.join(small, list(keys), "left_anti")
