@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.functions.text import null_safe_equal_all
-from ebbflow.model import KEY, SEQUENCE, TEXT_COLUMNS
+from ebbflow.model import KEY, PAYLOAD_COLUMNS, SEQUENCE, TEXT_COLUMNS
 from ebbflow.operators import history
-from ebbflow.operators.changes import state_as_of, versions, with_neighbor
+from ebbflow.operators.changes import state_as_of, valid_changes, versions, with_neighbor
 from ebbflow.session import ensure_utc
 from ebbflow.sources.tables import read_input
 
@@ -58,24 +57,21 @@ def point_in_time_state(spark: SparkSession, folder: str, instant: str = POINT_I
 
 def state_diff(spark: SparkSession, folder: str, t1: str = DIFF_FROM, t2: str = DIFF_TO) -> DataFrame:
     """Customers inserted or changed between two instants (states taken strictly before each)."""
-    v = all_versions(spark, folder)
-    cols = [KEY, *TEXT_COLUMNS, "created", SEQUENCE]
-    before = state_as_of(v, t1, inclusive=False).select(*[F.col(c).alias(f"b_{c}") for c in cols])
-    after = state_as_of(v, t2, inclusive=False).select(*[F.col(c).alias(f"a_{c}") for c in cols])
-    j = after.join(before, F.col("a_id") == F.col("b_id"), "left")
-    same_text = null_safe_equal_all([F.col(f"a_{c}") for c in TEXT_COLUMNS], [F.col(f"b_{c}") for c in TEXT_COLUMNS])
-    same_time = F.col("a_created").eqNullSafe(F.col("b_created")) & F.col(f"a_{SEQUENCE}").eqNullSafe(
-        F.col(f"b_{SEQUENCE}")
-    )
+    ensure_utc(spark)
+    feed, base = read_input(spark, folder, "feed_rows"), read_input(spark, folder, "base_state")
+    images = base.select(*PAYLOAD_COLUMNS).unionByName(valid_changes(feed).select(*PAYLOAD_COLUMNS))
+    # The greatest image has the greatest time and, among equal times, the greatest texts.
+    image = F.struct(SEQUENCE, F.struct(*TEXT_COLUMNS).alias("texts"), "created")
+    earlier, later = (F.col(SEQUENCE) < F.to_timestamp(F.lit(t)) for t in (t1, t2))
+    states = images.where(later).groupBy(KEY).agg(F.max(F.when(earlier, image)).alias("before"), F.max(image).alias("after"))
     change = (
-        F.when(F.col("b_id").isNull(), "inserted")
-        .when(~same_text, "updated")
-        .when(~same_time, "touched")
+        F.when(F.col("before").isNull(), "inserted")
+        .when(~F.col("after.texts").eqNullSafe(F.col("before.texts")), "updated")
+        .when(~F.col("after").eqNullSafe(F.col("before")), "touched")
     )
-    out = j.select(
-        F.col("a_id").alias(KEY),
+    return states.select(
+        KEY,
         change.alias("change"),
-        F.col(f"b_{SEQUENCE}").alias("modified_before"),
-        F.col(f"a_{SEQUENCE}").alias("modified_after"),
-    )
-    return out.where(F.col("change").isNotNull())
+        F.col(f"before.{SEQUENCE}").alias("modified_before"),
+        F.col(f"after.{SEQUENCE}").alias("modified_after"),
+    ).where(F.col("change").isNotNull())
