@@ -24,8 +24,8 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": _START + r"(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])" + _END,
     "date": _START + r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])" + _END,
-    "card": _START + r"[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}" + _END,
-    "phone": r"(?<![A-Za-z0-9_.@+-])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}" + _END,
+    "card": _START + r"(?:[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})" + _END,
+    "phone": r"(?<![A-Za-z0-9_.@+-])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}" + _END,
     "world_phone": r"(?<![A-Za-z0-9_.@+-])\+[2-9][0-9](?:[ .-]?\(?[0-9]{1,5}\)?){2,6}" + _END,
 }
 ANY = "|".join(PATTERNS.values())
@@ -81,23 +81,32 @@ def _pseudonym(v: str) -> str:
     digits = f"regexp_replace({v}, '[^0-9]', '')"
     payload = "substr(d, 1, 15)"
     card = _with("q", f"lpad(cast({_mask('card', payload, '100000000', '10000000')} as string), 15, '0')", f"concat(q, {_luhn('q')})")
+    # A card of 15 digits is known by its first two, which stay.
+    short = _with("q", f"concat(substr(d, 1, 2), lpad(cast({_mask('card15', 'substr(d, 3, 12)', '1000000', '1000000')} as string), 12, '0'))", f"concat(q, {_luhn('q')})")
     octets = f"aggregate(split({v}, '[.]'), cast(0 as bigint), (t, o) -> t * 256 + cast(o as int))"
     address = _with("n", _mask("ip", octets, "65536", "65536"), "concat_ws('.', n div 16777216, n div 65536 % 256, n div 256 % 256, n % 256)")
     day = f"datediff(try_to_date({v}), date'{FIRST_DAY}')"
     date = f"cast(date_add(date'{FIRST_DAY}', cast({_mask('date', day, '189', '773')} as int)) as string)"
-    # Area and exchange codes run from 200 to 999, so a number is one of 800 * 800 * 10,000.
-    local = "((cast(substr(d, -10, 3) as bigint) - 200) * 800 + cast(substr(d, -7, 3) as bigint) - 200) * 10000 + cast(substr(d, -4) as bigint)"
-    phone = _with("n", _mask("phone", local, "80000", "80000"), "concat(substr(d, 1, length(d) - 10), 200 + n div 8000000, 200 + n div 10000 % 800, lpad(cast(n % 10000 as string), 4, '0'))")
+    # Area and exchange codes from 200 to 999 can be dialled and stay so; lower ones stay below 200.
+    area, exchange = "cast(substr(d, -10, 3) as bigint)", "cast(substr(d, -7, 3) as bigint)"
+    (area_from, areas), (exchange_from, exchanges) = ((f"if({code} < 200, 0, 200)", f"if({code} < 200, 200, 800)") for code in (area, exchange))
+    local = f"((({area} - {area_from}) * {exchanges} + {exchange} - {exchange_from}) * 10000 + cast(substr(d, -4) as bigint))"
+    codes = f"lpad(cast({area_from} + n div (10000 * {exchanges}) as string), 3, '0'), lpad(cast({exchange_from} + n div 10000 % {exchanges} as string), 3, '0')"
+    phone = _with("n", _mask("phone", local, f"(100 * {areas})", f"(100 * {exchanges})"), f"concat(substr(d, 1, length(d) - 10), {codes}, lpad(cast(n % 10000 as string), 4, '0'))")
     # After the country code, as many digits as there were.
     half = "cast(pow(10, (length(d) - 2) div 2) as bigint)"
     rest = "cast(pow(10, length(d) - 2 - (length(d) - 2) div 2) as bigint)"
     world = f"concat(substr(d, 1, 2), lpad(cast({_mask('world', 'substr(d, 3)', half, rest)} as string), length(d) - 2, '0'))"
+    cards = (
+        f"case when length(d) = 16 and substr(d, 16) = {_luhn(payload)} then {_with('f', card, _refill(v, 'f'))} "
+        f"when length(d) = 15 and substr(d, 15) = {_luhn('substr(d, 1, 14)')} then {_with('f', short, _refill(v, 'f'))} else {v} end"
+    )
     pattern = {kind: text.replace("\\", "\\\\") for kind, text in PATTERNS.items()}
     return (
         f"case when {v} like '%@%' then concat({_letters(f'substring_index({v}, {chr(39)}@{chr(39)}, 1)')}, '@', substring_index({v}, '@', -1)) "
         f"when {v} rlike '^{pattern['ip']}$' then {address} "
         f"when {v} rlike '^{pattern['date']}$' then if(try_to_date({v}) is not null and year(try_to_date({v})) between {YEARS[0]} and {YEARS[1]}, {date}, {v}) "
-        f"when {v} rlike '^{pattern['card']}$' then {_with('d', digits, f'if(substr(d, 16) = {_luhn(payload)}, {_refill(v, card)}, {v})')} "
+        f"when {v} rlike '^{pattern['card']}$' then {_with('d', digits, cards)} "
         f"when {v} rlike '^{pattern['phone']}$' then {_with('d', digits, _with('f', phone, _refill(v, 'f')))} "
         f"else {_with('d', digits, f'if(length(d) between 8 and 15, {_with(chr(102), world, _refill(v, chr(102)))}, {v})')} end"
     )

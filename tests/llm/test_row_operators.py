@@ -31,6 +31,24 @@ def test_pseudonyms_are_linked_and_valid(spark):
     assert out[3:] == ["no data", "", None]
 
 
+def test_any_area_code_and_short_cards_are_replaced(spark):
+    phones = ["+1 (017) 555-7713", "(132) 555-1352", "171-155-2028", "+1 (212) 555-0100", "212.055.0100"]
+    cards = ["378282246310005", "3714 496353 98431"]
+    wrong = "378282246310006"
+    texts = [*phones, *cards, wrong, *(f"call {p}, now" for p in phones)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], SCHEMA)
+    out = [r.text for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    for old, new in zip(phones + cards, out, strict=False):
+        assert new != old and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", old)
+        before, after = (re.sub(r"\D", "", x)[-10:] for x in (old, new))
+        assert old in cards or all((before[i] < "2") == (after[i] < "2") for i in (0, 3))
+    for new in out[5:7]:
+        digits = re.sub(r"\D", "", new)
+        assert digits[:2] in ("34", "37") and sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+    assert out[7] == wrong
+    assert out[8:] == [f"call {p}, now" for p in out[:5]]
+
+
 def test_secrets_are_found_at_their_places():
     text = "é Password = 'abc123' pwd: x9$Kq!2pLm#z pwd: password2019 " + "ab" * 12
     kinds = [(kind, text[a:b]) for a, b, kind in secret_scan.find_secrets(text)]
