@@ -7,7 +7,9 @@ comparisons, its documents go on to prefixes twice as long, all of which must be
 shared. Both documents of a similar pair hold the common prefix, so both go on.
 
 Documents that share a prefix form candidate clusters; within these the sets are
-compared exactly. Large clusters are dealt out in blocks, every two of which meet.
+compared exactly. Large clusters are dealt out in blocks. Each block is compared
+within itself and with a few representatives of its cluster, which links most near
+copies; then blocks meet only where they hold sets that are still apart.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ COMMON = 10
 #: Sets that are smaller keep to short prefixes.
 LARGE_SET = 64
 BLOCK = 1024
+#: About how many sets of a large cluster are compared with all of its blocks at first.
+REPRESENTATIVES = 16
 GROUP_SETS = 2000
 
 
@@ -157,21 +161,48 @@ def _clusters(nodes: DataFrame, percent: int = PERCENT) -> DataFrame:
     return connected_components(stars, "doc_id", "first").withColumnRenamed("component", "cluster")
 
 
-def _links(docs: DataFrame, clusters: DataFrame, block: int, words_each: int, percent: int) -> DataFrame:
-    """doc_id and `first`, a document of the same component, from exact comparisons within the clusters."""
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    placed = clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    chosen = docs.select("doc_id", "text").join(placed, "doc_id").select(F.struct("doc_id", "cluster", "blocks", "block").alias("doc_id"), "text")
+def _first_meetings(clusters: DataFrame, block: int) -> DataFrame:
+    """doc_id, cluster, blocks and `meetings`: its own block, or all blocks of the cluster for representatives."""
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("sets")).withColumn("blocks", F.ceil(F.col("sets") / block).cast("int"))
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit("representative")), F.col("sets")) < REPRESENTATIVES
+    own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    blocks = F.when(chosen, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
+    meetings = F.transform(blocks, lambda b: F.xxhash64("cluster", b))
+    return clusters.join(sizes, "cluster").select("doc_id", "cluster", "blocks", meetings.alias("meetings"))
+
+
+def _later_meetings(large: DataFrame, components: DataFrame, block: int) -> DataFrame:
+    """doc_id and `meetings` for clusters in several components: every two sets meet, but for those that are both in the largest one."""
+    labelled = large.select("doc_id", "cluster").join(components, "doc_id")
+    sizes = labelled.groupBy("cluster", "component").agg(F.count("*").alias("sets"))
+    main = sizes.groupBy("cluster").agg(F.max(F.struct("sets", "component")).alias("main"), F.sum("sets").alias("sets")).where("main.sets < sets")
+    counts = main.select(
+        "cluster",
+        F.col("main.component").alias("largest"),
+        F.ceil((F.col("sets") - F.col("main.sets")) / block).cast("int").alias("others"),
+        F.ceil(F.col("main.sets") / block).cast("int").alias("mains"),
+    )
+    # The blocks of the largest component are numbered after the others.
+    inside_main = F.col("component") == F.col("largest")
+    spot = F.xxhash64("doc_id")
+    own = F.when(inside_main, F.col("others") + F.pmod(spot, F.col("mains"))).otherwise(F.pmod(spot, F.col("others"))).cast("int")
+    last = F.col("others") - 1 + F.when(inside_main, 0).otherwise(F.col("mains"))
+    met = F.filter(F.sequence(F.lit(0), last), lambda b: b != F.col("own"))
+    meetings = F.transform(met, lambda b: F.xxhash64("cluster", F.least("own", b), F.greatest("own", b)))
+    return labelled.join(counts, "cluster").withColumn("own", own).select("doc_id", meetings.alias("meetings"))
+
+
+def _compared(docs: DataFrame, met: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """doc_id and `first`, a linked document or itself, from exact comparisons of all sets that share a meeting."""
+    chosen = docs.select("doc_id", "text").join(met, "doc_id").select(F.struct("doc_id", "meetings").alias("doc_id"), "text")
 
     def measure(texts: Texts) -> list:
         offsets, shingles = _shingles(texts, words_each)
         return [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), signed(shingles))]
 
     sets = map_texts(chosen, "shingles array<long>", measure).select("doc_id.*", "shingles")
-    # Every block meets every other; a lone block meets itself.
-    other = F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), b -> b <> block))"))
-    paired = sets.withColumn("other", other).withColumn("meeting", F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")))
-    groups = max(1, clusters.count() // GROUP_SETS)
+    paired = sets.select("doc_id", F.explode("meetings").alias("meeting"), "shingles")
+    groups = max(1, (met.agg(F.sum(F.size("meetings"))).first()[0] or 0) // GROUP_SETS)
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by([("meeting", "ascending"), ("doc_id", "ascending")]).combine_chunks()
@@ -183,10 +214,27 @@ def _links(docs: DataFrame, clusters: DataFrame, block: int, words_each: int, pe
         first = [linked(offsets[a : b + 1] - offsets[a], shingles[offsets[a] : offsets[b]], percent) + a for a, b in zip(edges[:-1], edges[1:], strict=True)]
         return pa.table({"doc_id": ids, "first": ids[np.concatenate(first)]})
 
-    parts = paired.select("doc_id", "meeting", "shingles", F.pmod("meeting", F.lit(groups)).alias("part"))
+    parts = paired.withColumn("part", F.pmod("meeting", F.lit(groups)))
     return parts.groupBy("part").applyInArrow(compare, "doc_id long, first long")
 
 
+def _links(docs: DataFrame, clusters: DataFrame, block: int, words_each: int, percent: int) -> DataFrame:
+    """doc_id and `first`, a document of the same component, from exact comparisons within the clusters."""
+    spark = docs.sparkSession
+    met = _first_meetings(clusters, block)
+    near = _compared(docs, met.select("doc_id", "meetings"), words_each, percent)
+    large = met.where("blocks > 1").select("doc_id", "cluster")
+    if large.isEmpty():
+        return near
+    path = scratch_dir(spark, "first-links")
+    near.write.parquet(path)
+    near = spark.read.parquet(path)
+    components = connected_components(near.join(large, "doc_id", "left_semi"), "doc_id", "first")
+    path = scratch_dir(spark, "later-meetings")
+    _later_meetings(large, components, block).write.parquet(path)
+    return near.unionByName(_compared(docs, spark.read.parquet(path), words_each, percent))
+
+
 def similar_groups(docs: DataFrame, block: int = BLOCK, words_each: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id for every row of `docs`, whose doc_id is a number.
 

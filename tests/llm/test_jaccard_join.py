@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from ebbflow.llm.jaccard_join import LARGE_SET, keep_one, linked, orders, prefix_keys, prefix_length, similar_groups
 
@@ -55,6 +57,25 @@ def test_components_match_all_pairs(spark, block, each, percent):
     assert sorted((tuple(r) for r in similar_groups(docs, block, each, percent).collect()), key=str) == want
 
 
+def test_large_groups_of_near_copies_are_dealt_out(spark, monkeypatch):
+    """Made-up texts: 600 copies of one text with a word changed in each, and 40 that share much of it but are not similar."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(200)]
+    texts = [[*base[:k], f"x{i}", *base[k + 1 :]] for i, k in enumerate(rng.choices(range(200), k=600))]
+    texts += [[*base[:170], *(f"y{i}_{k}" for k in range(30))] for i in range(40)]
+    most, apply = [], GroupedData.applyInArrow
+
+    def counted(grouped, compare, schema):
+        most.append(grouped.count().agg(F.max("count")).first()[0] or 0)
+        return apply(grouped, compare, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_groups(docs, block=8).collect()}
+    assert got == {i: 0 if i < 600 else i for i in range(640)}
+    assert max(most) < 6000
+
+
 @pytest.mark.parametrize("percent", [90, 80])
 def test_similar_sets_share_a_prefix(percent):
     rng = np.random.default_rng(1)
