@@ -25,17 +25,19 @@ CAPACITY = 4096
 SOURCE_SLOTS = 4
 #: Documents are packed in groups of about so many characters, each within one task.
 GROUP_CHARS = 12_000_000
-SHINGLE, SIGNATURES = 5, 4
+SHINGLE, SIGNATURES = 5, 8
+#: Large odd factors put the shingles in a new order for each signature.
+_FACTORS = np.random.default_rng(SHINGLE).integers(0, 2**63, SIGNATURES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FREE = np.uint64(2**64 - 1)
 
 
 def _clusters(texts: Texts, words) -> np.ndarray:
-    """Min-hashes of each row's word shingles: near copies share one almost surely (0.998 at a similarity of 0.8)."""
+    """Min-hashes of each row's word shingles: near copies share one almost surely (all but 3 in a million at a similarity of 0.8)."""
     shingles = RangeHash(words.hashes).windows(SHINGLE)
     shingles[~inside(words.offsets, SHINGLE, len(shingles))] = _FREE
     out = np.empty((SIGNATURES, len(texts)), np.uint64)
     for k in range(SIGNATURES):
-        values = np.where(shingles == _FREE, _FREE, shingles * np.uint64(2 * k + 1) ^ (shingles >> np.uint64(29 + k)))
+        values = np.where(shingles == _FREE, _FREE, mix(shingles * _FACTORS[k]))
         # Rows that are too short for a shingle get the hash of all their words.
         values = np.concatenate((values, np.full(len(words.hashes) - len(values) + 1, _FREE)))
         out[k] = np.minimum.reduceat(values, words.offsets[:-1])

@@ -2,7 +2,10 @@
 
 import re
 
+import pyarrow as pa
+
 from ebbflow.llm import decontamination, packing, pseudonyms, quality_rules, secret_scan
+from ebbflow.llm.arrays import texts_of
 
 SCHEMA = "doc_id long, text string, source string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -64,6 +67,18 @@ def test_changed_passages_are_found(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {2, 3, 4}
 
 
+def test_near_copies_share_a_packing_key():
+    texts = []
+    for i in range(3000):  # 80 of 100 shingles are in both texts of a pair
+        words = [f"{i}w{k}" for k in range(104)]
+        texts += [" ".join(words[:94]), " ".join(words[10:])]
+    keys = []
+    for part in texts_of(pa.array(texts)):
+        keys += packing._clusters(part, part.words()).T.tolist()
+    assert len(keys) == len(texts)
+    assert sum(not set(a) & set(b) for a, b in zip(keys[::2], keys[1::2], strict=True)) == 0
+
+
 def test_packing_keeps_all_words_and_parts_copies(spark):
     texts = [None, "", *[" ".join(f"a{i}" for i in range(20))] * 5, *[" ".join(f"{k}b{i}" for i in range(9 * k)) for k in range(1, 20)]]
     rows = packing.pack(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA), capacity=60).collect()
