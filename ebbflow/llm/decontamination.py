@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +50,21 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     for at, bit in enumerate(mask):
         if bit == "1":
             total = total * np.uint64(0x9E3779B97F4A7C15) + words[at : at + count]
-    return mix(total + np.uint64(len(mask)))
+    return mix(total + np.uint64(int("1" + mask, 2)))
 
 
+@lru_cache(maxsize=64)
 def _masks(length: int) -> tuple[str, ...]:
-    """Masks that fit a passage; one shorter than all of them has to match as a whole."""
-    return tuple(m for m in MASKS if len(m) <= length) or ("1" * length,)
+    """Masks that fit a passage; for a short one, also a mask for each way to change its words that the others would miss."""
+    masks = [m for m in MASKS if len(m) <= length]
+    if length >= SPAN:
+        return tuple(masks)
+    changes = next(n for n in range(length, -1, -1) if length - n >= SHARE * length)
+    for wrong in combinations(range(length), changes):
+        seen = any(all(m[i - at] == "0" for i in wrong if at <= i < at + len(m)) for m in masks for at in range(length - len(m) + 1))
+        if not seen:
+            masks.append("".join("0" if i in wrong else "1" for i in range(length)))
+    return tuple(masks)
 
 
 def passages(block: pa.Table) -> Passages:

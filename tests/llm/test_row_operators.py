@@ -1,6 +1,7 @@
 """Operators that judge or rewrite single documents. All texts, numbers and credentials here are made up for the tests."""
 
 import re
+from itertools import combinations
 
 import pyarrow as pa
 
@@ -67,6 +68,19 @@ def test_changed_passages_are_found(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {2, 3, 4}
 
 
+def test_short_passages_are_found_however_they_are_changed(spark):
+    docs, items = [], []
+    for length in range(1, 15):
+        passage = [f"p{length}w{i}" for i in range(length)]
+        items.append((length, " ".join(passage)))
+        for count in range(min(length, decontamination.SPAN) // 5 + 1):
+            for wrong in combinations(range(length), count):
+                changed = ["zz" if i in wrong else w for i, w in enumerate(passage)]
+                docs.append((len(docs), f"a b {' '.join(changed)} c", str(length)))
+    found = decontamination.find_passages(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, int(length)) for i, _, length in docs}
+
+
 def test_near_copies_share_a_packing_key():
     texts = []
     for i in range(3000):  # 80 of 100 shingles are in both texts of a pair
