@@ -74,10 +74,12 @@ def merge_state(
     order: Sequence[str] = TIEBREAK_COLUMNS,
     columns: Sequence[str] = STATE_COLUMNS,
     flag_col: str | None = None,
+    change_col: str | None = None,
 ) -> DataFrame:
     """Winner per key among target rows and prepared changes (both in ``columns``).
 
-    With ``flag_col``, adds a boolean telling whether the target row was kept.
+    With ``flag_col``, adds a boolean telling whether the target row was kept. With
+    ``change_col``, adds ``inserted`` or ``replaced``, or null where it was kept.
     """
     # Written as text: a job with many small runs would else spend most of its time building column objects.
     names = [_quoted(c) for c in columns]
@@ -86,7 +88,10 @@ def merge_state(
     winner = F.expr(f"max(struct({', '.join(_quoted(c) for c in ranked)})) AS _w")
     picked = [name if c in keys else f"_w.{name} AS {name}" for c, name in zip(columns, names, strict=True)]
     flag = [f"_w._is_target = 1 AS {_quoted(flag_col)}"] if flag_col else []
-    return tagged.groupBy(*keys).agg(winner).selectExpr(*picked, *flag)
+    known = [F.expr("max(_is_target) AS _known")] if change_col else []
+    if change_col:
+        flag.append(f"CASE WHEN _w._is_target = 1 THEN NULL WHEN _known = 1 THEN 'replaced' ELSE 'inserted' END AS {_quoted(change_col)}")
+    return tagged.groupBy(*keys).agg(winner, *known).selectExpr(*picked, *flag)
 
 
 def _quoted(name: str) -> str:
