@@ -53,6 +53,17 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file to a path that may hold one already; on file systems that can, readers see one or the other."""
+    client = spark.sparkContext._gateway
+    option = JavaClass("org.apache.hadoop.fs.Options$Rename", client._gateway_client)
+    options = client.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    target = _path(spark, qualify(spark, dst))
+    context = JavaClass("org.apache.hadoop.fs.FileContext", client._gateway_client).getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(_path(spark, qualify(spark, src)), target, options)
+
+
 def delete(spark: SparkSession, p: str) -> None:
     """Delete a path this library created itself in the same run."""
     filesystem(spark, p).delete(_path(spark, p), True)

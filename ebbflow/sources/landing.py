@@ -162,11 +162,11 @@ def write_days(
     return sorted(days)
 
 
-def write_lines_at(df: DataFrame, root: str, path_col: str, text_col: str) -> int:
+def write_lines_at(df: DataFrame, root: str, path_col: str, text_col: str, replace: bool = False) -> int:
     """Write raw text lines into the files named by ``path_col`` (relative to ``root``).
 
     All lines of one file are written by one task, then each file is moved into
-    place.  Returns the number of files written.
+    place; with ``replace``, that of an earlier file.  Returns the number of files written.
     """
     spark = df.sparkSession
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
@@ -186,7 +186,8 @@ def write_lines_at(df: DataFrame, root: str, path_col: str, text_col: str) -> in
         parts = [p for p in fs.list_names(spark, f"{staging}/{name}") if p.startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file for {rel}, found {len(parts)}")
-        fs.rename(spark, f"{staging}/{name}/{parts[0]}", f"{root.rstrip('/')}/{rel}")
+        move = fs.replace if replace else fs.rename
+        move(spark, f"{staging}/{name}/{parts[0]}", f"{root.rstrip('/')}/{rel}")
         n += 1
     fs.delete(spark, staging)
     return n
