@@ -9,6 +9,7 @@ tightest one that it fits and whose bitmaps allow it.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -113,15 +114,21 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, slots: int = SOURCE_SLOTS, g
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = max(1, -(-total // group_chars))
     kinds = [rows.schema["doc_id"], rows.schema["source"]]
-    cut_schema = StructType([*kinds, *StructType.fromDDL("piece int, n_words int, clusters array<long>, text string")])
+    cut_schema = StructType([*kinds, *StructType.fromDDL("piece int, n_words int, clusters array<long>, text string, copy int")])
     schema = StructType([*StructType.fromDDL("pack_group long, pack_id int"), kinds[0], *StructType.fromDDL("piece int, n_words int, text string")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[int] = Counter()
         for batch in batches:
             for texts in texts_of(batch.column("text")):
                 pieces = _cut(texts, capacity)
                 of = pa.array(pieces.pop("row") + texts.first_row)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(of), batch.column("source").take(of), *pieces.values()], names=cut_schema.names)
+                ids, copies = batch.column("doc_id").take(of), []
+                for piece in zip(ids.to_pylist(), pieces["piece"].to_pylist(), pieces["text"].to_pylist(), strict=True):
+                    key = hash(piece)
+                    copies.append(seen[key])
+                    seen[key] += 1
+                yield pa.RecordBatch.from_arrays([ids, batch.column("source").take(of), *pieces.values(), pa.array(copies, pa.int32())], names=cut_schema.names)
 
     def fill(group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("text", "ascending")])
@@ -130,7 +137,9 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, slots: int = SOURCE_SLOTS, g
         packs = fit_best(group["n_words"].to_pylist(), sources, clusters, capacity, slots)
         return pa.table([group["pack_group"], pa.array(packs, pa.int32()), *[group[c] for c in ("doc_id", "piece", "n_words", "text")]], names=schema.names)
 
-    pieces = rows.mapInArrow(cut, cut_schema).withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    # Rows with one id, or none, differ in their text, and equal rows in their running number.
+    key = F.xxhash64("doc_id", "piece", "text", "copy")
+    pieces = rows.mapInArrow(cut, cut_schema).withColumn("pack_group", F.pmod(key, F.lit(groups))).drop("copy")
     return pieces.groupBy("pack_group").applyInArrow(fill, schema)
 
 

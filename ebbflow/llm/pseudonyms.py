@@ -21,7 +21,8 @@ ROUNDS = 10
 _START, _END = r"(?<![A-Za-z0-9_.+@-])", r"(?![A-Za-z0-9_@]|[.-][A-Za-z0-9])"
 #: Kinds in the order in which they are tried.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # Longer than mail systems allow is no address; without these bounds a long text could exhaust the stack.
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,20}[A-Za-z]{2,63}",
     "ip": _START + r"(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])" + _END,
     "date": _START + r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])" + _END,
     "card": _START + r"(?:[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})" + _END,
@@ -116,14 +117,17 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with personal data in `text` replaced; all other columns and the order of columns are kept.
 
     Texts without personal data, null and empty ones stay as they are, as do dates
-    outside 1800 to 2199 and card numbers with a wrong check digit.
+    outside 1800 to 2199 and card numbers with a wrong check digit. Repeated rows get
+    equal texts. The key is looked up as the query runs, so no plan or log shows it.
     """
     pattern = ANY.replace("\\", "\\\\")
-    pseudonym = _pseudonym("v").replace("pseudonym_key", "'" + key.replace("\\", "\\\\").replace("'", "\\'") + "'")
+    name = f"{max(docs.columns, key=len)}_key"  # longer than the names there are
+    pseudonym = _pseudonym("v").replace("pseudonym_key", f"`{name}`")
     found = f"transform(regexp_extract_all(text, '{pattern}', 0), v -> {pseudonym})"
     rebuilt = f"array_join(transform(split(text, '{pattern}', -1), (gap, at) -> concat(gap, coalesce(get(found, at), ''))), '')"
     text = F.expr(f"if(text rlike '[0-9@]', {_with('found', found, rebuilt)}, text)")
-    return docs.withColumn("text", text)
+    known = docs.sparkSession.createDataFrame([(key,)], "key string")
+    return docs.withColumn(name, known.scalar()).withColumn("text", text).drop(name)
 
 
 def session_key(spark: SparkSession) -> str:

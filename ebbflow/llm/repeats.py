@@ -90,7 +90,13 @@ def repeated_starts(docs: DataFrame, units: Callable[[Texts], Units], window: in
     per_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
         for batch in batches:
+            # Equal rows share an id; a task cuts one of them.
+            ids = batch.column("doc_id").to_pylist()
+            first = [i not in done and not done.add(i) for i in ids]
+            if not all(first):
+                batch = batch.filter(pa.array(first))
             lists = batch.column("wanted")
             for some in texts_of(batch.column("text")):
                 u, data = units(some), some.data.tobytes()
@@ -106,6 +112,9 @@ def repeated_starts(docs: DataFrame, units: Callable[[Texts], Units], window: in
     pieces = docs.join(per_doc, "doc_id").select(*docs.columns, "wanted").mapInArrow(cut, "seed long, body long, copies long, hot boolean, text binary")
 
     def resolve(group: pa.Table) -> pa.Table:
+        # Tasks that met equal rows sent the same text.
+        keys = zip(group["seed"].to_pylist(), group["body"].to_pylist(), strict=True)
+        group = group.take(pa.array(list({key: at for at, key in enumerate(keys)}.values())))
         found = []
         for some in texts_of(group["text"], slice_bytes=1 << 40):
             u = units(some)
@@ -132,7 +141,8 @@ def repeated_starts(docs: DataFrame, units: Callable[[Texts], Units], window: in
     all_of_it = F.array(F.lit(0), F.col("count"))
     ranges = F.when(F.coalesce("whole", F.lit(True)), all_of_it).otherwise(F.coalesce("found", F.array().cast("array<int>")))
     placed = joined.select("doc_id", F.transform(ranges, lambda x: x + F.col("start")).alias("found"))
-    return placed.where(F.size("found") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias("found"))
+    # As a set, since equal rows have the same ranges.
+    return placed.where(F.size("found") > 0).groupBy("doc_id").agg(F.flatten(F.collect_set("found")).alias("found"))
 
 
 def remove_repeats(docs: DataFrame, units: Callable[[Texts], Units], window: int, seed: int, compare: Compare, schema: str, report: Callable, most_texts: int = MOST_TEXTS) -> DataFrame:

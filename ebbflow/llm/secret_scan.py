@@ -10,6 +10,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
+from heapq import heappop, heappush
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -38,31 +41,48 @@ _RANK = {word: math.log10(i + 2) for i, word in enumerate(COMMON)}
 _KEYS = {key: (row, column) for row, keys in enumerate(("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")) for column, key in enumerate(keys)}
 _DATE = re.compile(r"(?:(?:19|20)\d\d[-/._]?(?:0?[1-9]|1[0-2])[-/._]?(?:0?[1-9]|[12]\d|3[01])|(?:0?[1-9]|[12]\d|3[01])[-/._]?(?:0?[1-9]|1[0-2])[-/._]?(?:19|20)\d\d|(?:19|20)\d\d)")
 _WORDLIKE = re.compile(r"[^aeiouy]{0,3}(?:[aeiouy]{1,2}[^aeiouy]{1,3})*[aeiouy]{0,2}")
+_RUN = re.compile(r"(.)\1*", re.DOTALL)
 LONGEST_WORD = 16
 
 
+def _next_to(one: str, other: str) -> bool:
+    """Whether two signs are neighbours on the keyboard."""
+    a, b = _KEYS.get(one), _KEYS.get(other)
+    return a is not None and b is not None and a != b and abs(a[0] - b[0]) <= 1 and abs(a[1] - b[1]) <= 1
+
+
 def _pool(char: str) -> float:
     return math.log10(10 if char.isdigit() else 26 if char.isalpha() else 33)
 
 
-def guess_cost(value: str) -> float:
-    """The power of ten of the guesses that `value` takes when cut in the cheapest way."""
+def guess_cost(value: str, limit: float = LEAST_COST) -> float:
+    """The power of ten of the guesses that `value` takes when cut in the cheapest way; from `limit` on, a lower bound.
+
+    Places are settled in the order of their cost, so the search ends once every way on
+    costs at least the limit. Each place is near the start or behind a long repeat, and
+    the time hardly depends on the value's length.
+    """
     low = value.lower()
-    best = [0.0] + [math.inf] * len(value)
+    best, queue = {0: 0.0}, [(0.0, 0)]
 
     def reach(end: int, cost: float) -> None:
-        best[end] = min(best[end], cost)
-
-    for at, char in enumerate(low):
-        here = best[at]
+        if cost < best.get(end, math.inf):
+            best[end] = cost
+            heappush(queue, (cost, end))
+
+    while queue:
+        here, at = heappop(queue)
+        if at == len(low) or here >= limit:
+            return here
+        if here > best[at]:
+            continue
+        char = low[at]
         reach(at + 1, here + _pool(char))
-        run = at + 1
-        while run < len(low) and low[run] == char:
-            run += 1
+        run = _RUN.match(low, at).end()
         if run - at >= 3:
             reach(run, here + _pool(char) + math.log10(run - at))
         walk = at + 1
-        while walk < len(low) and low[walk] in _KEYS and low[walk - 1] in _KEYS and low[walk] != low[walk - 1] and max(abs(a - b) for a, b in zip(_KEYS[low[walk]], _KEYS[low[walk - 1]], strict=True)) <= 1:
+        while walk < len(low) and here + 1.6 + 0.3 * (walk - at) < limit and _next_to(low[walk - 1], low[walk]):
             walk += 1
         if walk - at >= 4:
             reach(walk, here + 1.6 + 0.3 * (walk - at))
@@ -76,7 +96,7 @@ def guess_cost(value: str) -> float:
                 reach(end, here + _RANK[word] + 0.3)
             elif len(word) >= 4 and _WORDLIKE.fullmatch(word):
                 reach(end, here + 5.0)
-    return best[-1]
+    return 0.0
 
 
 def find_secrets(text: str, hinted: bool = True, hexed: bool = True) -> list[tuple[int, int, str]]:
@@ -87,8 +107,10 @@ def find_secrets(text: str, hinted: bool = True, hexed: bool = True) -> list[tup
             found += [(m.start(), m.end(), order, kind) for m in pattern.finditer(text) if len(m[1]) >= least]
     base = sorted(found)
     if hinted:
+        starts, ends = [x[0] for x in base], list(accumulate((x[1] for x in base), max))
         for m in CONTEXT.finditer(text):
-            taken = any(start < m.end(1) and m.start(1) < end for start, end, *_ in base)
+            before = bisect_left(starts, m.end(1))
+            taken = before > 0 and ends[before - 1] > m.start(1)
             if not taken and guess_cost(m[1]) >= LEAST_COST:
                 found.append((m.start(1), m.end(1), len(KINDS), "guess"))
     return [(start, end, kind) for start, end, _, kind in sorted(found)]
@@ -134,7 +156,7 @@ def _scan(texts: Texts) -> list[list]:
 def scan(docs: DataFrame) -> DataFrame:
     """doc_id, the number of secrets of each fixed format, a digest of these, and all spans, for every row.
 
-    Null and empty texts hold none. Offsets count code points, the end is exclusive.
+    Null and empty texts hold none; repeated rows each give a row. Offsets count code points, the end is exclusive.
     """
     return map_texts(docs, "n_assign long, n_access long, n_hex long, base_sha256 string, spans string", _scan)
 
