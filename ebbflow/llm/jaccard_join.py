@@ -1,10 +1,13 @@
 """Similarity join on word n-grams: documents whose shingle sets have a high enough Jaccard similarity.
 
-A prefix is the first few shingles of a set in some order by hash. Similar sets often
-have the same prefix, so over enough orders they all but surely (see MISS) share one.
-Each document starts with short prefixes. Where one is common, and would cost many
-comparisons, its documents go on to prefixes twice as long, all of which must be
-shared. Both documents of a similar pair hold the common prefix, so both go on.
+Candidates share part of a prefix, the first shingles of a set in an order by hash.
+The prefix is as long as the estimated number of chance candidates asks for, and a
+longer one requires more shared shingles. From a similarity of 90 % on, its ranges
+(prefix_ranges.py) lose no pair. For lower ones, too many ranges would be needed.
+Prefixes in many orders take their place there: similar sets all but surely (see MISS)
+share one. Each document starts with short prefixes. Where one is common, and would
+cost many comparisons, its documents go on to prefixes twice as long, all of which
+must be shared. Both documents of a similar pair hold the common prefix, so both go on.
 
 Documents that share a prefix form candidate clusters; within these the sets are
 compared exactly. Large clusters are dealt out in blocks. Each block is compared
@@ -15,6 +18,7 @@ copies; then blocks meet only where they hold sets that are still apart.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbflow.llm.arrays import RangeHash, Texts, inside, map_texts, mix, rows_of, running, signed, spread
+from ebbflow.llm.prefix_ranges import range_keys, shingles_needed
 from ebbflow.operators.components import connected_components
 from ebbflow.session import scratch_dir
 from ebbflow.sources.tables import read_input
@@ -30,7 +35,9 @@ from ebbflow.sources.tables import read_input
 SHINGLE = 3
 #: Similarity in percent: 100 * shared >= PERCENT * all.
 PERCENT = 90
-#: How likely two sets that are only just similar are to share no prefix.
+#: From this similarity on, candidates are found by ranges of one prefix, which lose none.
+RANGES_FROM = 90
+#: Below it: how likely two sets that are only just similar are to share no prefix.
 MISS = 1e-6
 #: A prefix that more documents hold is common.
 COMMON = 10
@@ -118,21 +125,29 @@ def linked(offsets: np.ndarray, shingles: np.ndarray, percent: int = PERCENT) ->
 
 
 def shingle_sets(docs: DataFrame, words_each: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """doc_id, n_shingles, two hashes of the whole set, and the keys of its short and long prefixes."""
+    """doc_id, n_shingles, two hashes of the whole set, and the keys of its short and long prefixes, or of its ranges as `short`."""
+    needed = shingles_needed(docs.count()) if percent >= RANGES_FROM else 0
     length = prefix_length(percent)
     smallest = 100 // (100 - percent)  # smaller sets are similar only if they are equal
 
     def lists(offsets: np.ndarray, shingles: np.ndarray, length: int, least: int, union: int) -> pa.Array:
         factors = orders(length, union, percent)
-        keys = [prefix_keys(shingles[a:b], length, factors) if b - a >= least else shingles[:0] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        return listed(offsets, shingles, lambda own: prefix_keys(own, length, factors) if len(own) >= least else own[:0])
+
+    def listed(offsets: np.ndarray, shingles: np.ndarray, keys_of: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+        keys = [keys_of(shingles[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         ends = np.concatenate(([0], np.cumsum([len(x) for x in keys]))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), signed(np.concatenate([shingles[:0], *keys])))
 
     def measure(texts: Texts) -> list:
         offsets, shingles = _shingles(texts, words_each)
         sums = [running(mix(shingles + np.uint64(k))) for k in (1, 2)]
-        short = lists(offsets, shingles, length, smallest - 1, smallest)
-        long = lists(offsets, shingles, 2 * length, LARGE_SET * percent // 100, LARGE_SET)
+        if needed:
+            short = listed(offsets, shingles, lambda own: range_keys(own, needed, percent) if len(own) else own)
+            long = listed(offsets, shingles, lambda own: own[:0])
+        else:
+            short = lists(offsets, shingles, length, smallest - 1, smallest)
+            long = lists(offsets, shingles, 2 * length, LARGE_SET * percent // 100, LARGE_SET)
         return [np.diff(offsets), *(signed(x[offsets[1:]] - x[offsets[:-1]]) for x in sums), short, long]
 
     return map_texts(docs, "n_shingles long, set_a long, set_b long, short array<long>, long array<long>", measure)
@@ -147,7 +162,12 @@ def _holders(nodes: DataFrame, keys: str) -> DataFrame:
 
 
 def _clusters(nodes: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """doc_id and cluster, for documents that share a prefix with another."""
+    """doc_id and cluster, for documents that share a prefix, or a range of one, with another."""
+    if percent >= RANGES_FROM:
+        keys = nodes.select("doc_id", F.explode("short").alias("key"))
+        shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+        stars = keys.join(shared.select("key", "first"), "key").select("doc_id", "first").distinct()
+        return connected_components(stars, "doc_id", "first").withColumnRenamed("component", "cluster")
     spark = nodes.sparkSession
     path = scratch_dir(spark, "short-prefixes")
     _holders(nodes, "short").write.parquet(path)

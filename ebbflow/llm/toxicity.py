@@ -9,6 +9,8 @@ part is never let fall below zero, which is where overfitting would begin.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,10 +19,11 @@ from pyspark.sql import functions as F
 
 from ebbflow.llm.arrays import Texts, map_texts, mix, rows_of, texts_of
 from ebbflow.llm.labels import is_held_out, sample_ids
+from ebbflow.operators.joins import join_checked
 from ebbflow.sources.tables import read_input
 
 BITS = 18
-#: At most so many toxic and unlabelled documents are used for training.
+#: At most so many toxic and unlabelled documents are used to fit the weights; which words get one follows from all documents.
 TOXIC_SAMPLE, UNLABELLED_SAMPLE = 4_000, 16_000
 #: Besides whole words, their beginnings of so many bytes count: inflected forms share a stem.
 STEMS = (4, 5, 6, 8)
@@ -48,7 +51,7 @@ def _row_buckets(texts: Texts, used: np.ndarray | None = None) -> tuple[np.ndarr
     return keys >> BITS, keys & ((1 << BITS) - 1)
 
 
-def _word_lists(texts: Texts, used: np.ndarray | None = None) -> list:
+def _word_lists(texts: Texts, used: np.ndarray) -> list:
     """Each row's buckets, and at the end one that every row has."""
     rows, buckets = _row_buckets(texts, used)
     rows = np.concatenate((rows, np.arange(len(texts))))
@@ -114,29 +117,70 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], marked: np.ndarra
     return weights
 
 
+def with_unseen(weights: np.ndarray, marked: np.ndarray, toxic: list[np.ndarray], counts: pa.Table) -> np.ndarray:
+    """`weights` with one for each marked bucket that no toxic document of the sample holds.
+
+    It follows from how much more often toxic documents hold it, at the rate of the fitted ones.
+    """
+    table = {c: counts[c].to_numpy() for c in counts.column_names}
+    ratios = np.zeros(len(weights))
+    ratios[table["bucket"]] = np.log1p(table["toxic"] / (table["unlabelled"] - table["toxic"] + 1))
+    seen = np.isin(marked, np.concatenate([marked[:0], *toxic]))
+    total = ratios[marked[seen]].sum()
+    if total > 0:
+        weights[marked[~seen]] = ratios[marked[~seen]] * max(0.0, weights[marked[seen]].sum() / total)
+    return weights
+
+
+def word_counts(docs: DataFrame, toxic: DataFrame) -> pa.Table:
+    """For each bucket, how many confirmed toxic documents and how many of all hold it, over every document outside the held-out part."""
+    marked = toxic.select("doc_id").distinct().withColumn("confirmed", F.lit(True))
+    known = join_checked(docs.select("doc_id", "text").where(~is_held_out()), marked, "doc_id", "left").select("text", F.coalesce("confirmed", F.lit(False)).alias("confirmed"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, (1 << BITS) + 1), dtype=np.int64)
+        for batch in batches:
+            confirmed = batch.column("confirmed").to_numpy(zero_copy_only=False)
+            for texts in texts_of(batch.column("text")):
+                own = confirmed[texts.first_row : texts.first_row + len(texts)]
+                rows, buckets = _row_buckets(texts)
+                counts[0] += np.bincount(buckets[own[rows]], minlength=counts.shape[1])
+                counts[1] += np.bincount(buckets, minlength=counts.shape[1])
+                counts[:, -1] += own.sum(), len(own)
+        found = np.flatnonzero(counts[1])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *counts[:, found])], names=["bucket", "toxic", "unlabelled"])
+
+    parts = known.mapInArrow(count, "bucket long, toxic long, unlabelled long")
+    return parts.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled")).toArrow()
+
+
 def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Fit on bounded samples outside the held-out part; `labels` has doc_id and toxic."""
+    """Weights fitted on bounded samples, for words that counts over all documents single out; `labels` has doc_id and toxic.
+
+    Nothing is learned from the held-out part. Repeated rows count as often as they occur.
+    """
     known = labels.select("doc_id", "toxic").where("toxic is not null")
     usable = known.where(~is_held_out())
     prior = usable.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    toxic = sample_ids(known.where("toxic = 1").select("doc_id"), TOXIC_SAMPLE).withColumn("confirmed", F.lit(True))
-    other = sample_ids(docs.select("doc_id"), UNLABELLED_SAMPLE).withColumn("confirmed", F.lit(False))
-    # Both samples are bounded, so their ids can go to every task.
-    chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.unionByName(other)), "doc_id")
-    chosen = chosen.select(F.struct("doc_id", "confirmed").alias("doc_id"), "text")
-    words = map_texts(chosen, "words array<int>", _word_lists).select("doc_id.confirmed", F.explode("words").alias("bucket"))
-    counts = words.groupBy("bucket").agg(F.count_if("confirmed").alias("toxic"), F.count_if(~F.col("confirmed")).alias("unlabelled")).toArrow()
+    confirmed = known.where("toxic = 1").select("doc_id")
+    counts = word_counts(docs, confirmed)
     # The last bucket is in every document.
     every = counts.filter(pc.equal(counts["bucket"], 1 << BITS)).to_pylist()
     counts = counts.filter(pc.less(counts["bucket"], 1 << BITS))
     marked = marked_buckets(counts, every[0]["toxic"], every[0]["unlabelled"]) if every else np.empty(0, np.int64)
     used = np.zeros(1 << BITS, dtype=bool)
     used[marked] = True
+    toxic = sample_ids(confirmed, TOXIC_SAMPLE).withColumn("confirmed", F.lit(True))
+    other = sample_ids(docs.select("doc_id"), UNLABELLED_SAMPLE).withColumn("confirmed", F.lit(False))
+    # Both samples are bounded, so their ids can go to every task.
+    chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.unionByName(other)), "doc_id")
+    chosen = chosen.select(F.struct("doc_id", "confirmed").alias("doc_id"), "text")
     few = map_texts(chosen, "words array<int>", lambda texts: _word_lists(texts, used)).select("doc_id.confirmed", "words")
     split = {True: [], False: []}
     for row in few.toArrow().to_pylist():
         split[row["confirmed"]].append(np.array(row["words"][:-1], dtype=np.int64))
-    return fit(split[True], split[False], marked, prior)
+    weights = fit(split[True], split[False], marked, prior)
+    return with_unseen(weights, marked, split[True], counts)
 
 
 def _scores(texts: Texts, model: np.ndarray) -> np.ndarray:

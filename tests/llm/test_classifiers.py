@@ -50,3 +50,15 @@ def test_without_labels_every_text_gets_one_score(spark, module, label):
     model = module.train(docs, labels)
     assert len({r.score for r in module.score(docs, model).collect()}) == 1
     assert module.score(docs.limit(0), model).count() == 0
+
+
+def test_words_outside_the_sample_get_a_weight(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TOXIC_SAMPLE", 4)
+    rows = texts_with_marks(2000)
+    # A made-up insult in a tenth of the toxic texts; most samples of this size hold none of them.
+    rows = [(i, text + " flimdrack" if y and i % 50 == 0 else text, y) for i, text, y in rows]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    asked = spark.createDataFrame([(1, "river flimdrack"), (2, "river stone")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score(asked, model).collect()}
+    assert scores[1] > 2 * scores[2]

@@ -9,6 +9,7 @@ from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from ebbflow.llm.jaccard_join import LARGE_SET, keep_one, linked, orders, prefix_keys, prefix_length, similar_groups
+from ebbflow.llm.prefix_ranges import range_keys, shingles_needed
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -76,6 +77,19 @@ def test_large_groups_of_near_copies_are_dealt_out(spark, monkeypatch):
     assert max(most) < 6000
 
 
+@pytest.mark.parametrize("documents", [100, 10**5, 10**9])
+def test_similar_sets_always_share_a_range(documents):
+    rng, needed = np.random.default_rng(2), shingles_needed(documents)
+    for size in (*range(10, 60), 333, 1200):
+        for _ in range(20):
+            # As different as similar sets can be; what only one of them has is dealt out at random.
+            union = rng.integers(0, 2**64, size, dtype=np.uint64)
+            alone = size // 10
+            cut = int(rng.integers(0, alone + 1))
+            x, y = np.sort(union[cut:]), np.sort(np.concatenate((union[:cut], union[alone:])))
+            assert np.intersect1d(range_keys(x, needed, 90), range_keys(y, needed, 90)).size
+
+
 @pytest.mark.parametrize("percent", [90, 80])
 def test_similar_sets_share_a_prefix(percent):
     rng = np.random.default_rng(1)
