@@ -122,12 +122,10 @@ def infer_pinned_schema(spark: SparkSession, root: str, pin_types: dict[str, str
     Lines that are not JSON objects add nothing, and a key differing from another
     field only in letter case (``ID`` beside ``id``) adds nothing.
     """
-    prev = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        inferred = spark.read.options(mode="DROPMALFORMED", **ONLY_JSON).json(landed_days(root)).schema
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", prev)
+    # A session of its own, so that other queries of the caller's keep their setting.
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    inferred = session.read.options(mode="DROPMALFORMED", **ONLY_JSON).json(landed_days(root)).schema
     names = [f.name for f in inferred.fields]
     lower_owner = {}
     for n in names:

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ebbflow.plans import loads
+from ebbflow.plans import loads, retention
 from ebbflow.sources import publish
 from ebbflow.sources.landing import read_landed, relative_source, write_days, write_lines_at
 from ebbflow.sources.schemas import from_document, load_schema, save_schema, to_document
@@ -141,3 +141,33 @@ def test_a_day_in_one_file_is_named_for_the_day(spark, tmp_root):
     rows = spark.createDataFrame([(1, "2022-01-06 10:00:00")], "id long, modified string").selectExpr("id", "to_timestamp(modified) as modified")
     write_days(rows, tmp_root, "modified", file_prefix="crm_customer")
     assert fs.glob(spark, f"{tmp_root}/2022/01/06/*.json")[0].endswith("/crm_customer_20220106.json")
+
+
+def test_inference_leaves_the_session_alone(spark, tmp_root):
+    write_lines_at(spark.createDataFrame([("2022/01/01/a.json", '{"id": 1, "ID": 2, "modified": "2022-01-01 00:00:00"}')], "f string, t string"), tmp_root, "f", "t")
+    before = spark.conf.get("spark.sql.caseSensitive")
+    schema = loads.infer_pinned_schema(spark, tmp_root)
+    assert [(f.name, f.dataType.simpleString()) for f in schema] == [("id", "bigint"), ("modified", "timestamp")]
+    assert spark.conf.get("spark.sql.caseSensitive") == before
+
+
+def test_dataset_is_read_by_name(spark, tmp_root):
+    save_schema(spark, loads.customer_schema(), f"{tmp_root}/schemas", "raw.crm/spark.raw.crm.customer.json")
+    lines = [("2022/01/01/a.json", '{"id": 1, "title": "Dr"}'), ("2022/01/02/b.json", "not json")]
+    write_lines_at(spark.createDataFrame(lines, "f string, t string"), f"{tmp_root}/raw/crm/customer", "f", "t")
+    rows = loads.dataset_read(spark, tmp_root, f"{tmp_root}/schemas", "raw", "crm", "customer").collect()
+    assert sorted((r.id, r.title) for r in rows if r.id) == [(1, "Dr")] and len(rows) == 2
+    with pytest.raises(FileNotFoundError):
+        loads.dataset_read(spark, tmp_root, f"{tmp_root}/schemas", "raw", "crm", "unknown")
+
+
+def test_purge_rewrites_only_files_with_expired_customers(spark, tmp_root):
+    lines = [("2022/01/01/a.json", '{"id": 1}'), ("2022/01/01/a.json", "odd line"), ("2022/01/01/b.json", '{"id": 1}'), ("2022/01/02/c.json", '{"id": 2}')]
+    write_lines_at(spark.createDataFrame(lines, "f string, t string"), tmp_root, "f", "t")
+    kept = os.stat(f"{tmp_root}/2022/01/02/c.json")
+    expired = spark.createDataFrame([(1,)], "id long")
+    assert retention.purge_landed(spark, tmp_root, loads.customer_schema(), expired) == 2
+    texts = {name: open(f"{tmp_root}/2022/01/{name}", encoding="utf-8").read() for name in ("01/a.json", "01/b.json", "02/c.json")}
+    assert texts == {"01/a.json": "odd line\n", "01/b.json": "", "02/c.json": '{"id": 2}\n'}
+    assert os.stat(f"{tmp_root}/2022/01/02/c.json").st_ino == kept.st_ino
+    assert retention.purge_landed(spark, tmp_root, loads.customer_schema(), expired) == 0
