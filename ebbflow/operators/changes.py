@@ -20,15 +20,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbflow.model import KEY, PAYLOAD_COLUMNS, SEQUENCE, TEXT_COLUMNS
+from ebbflow.operators.joins import join_checked
+from ebbflow.session import ensure_checkpoint_dir
 
 # Tie-break order among images sharing one key and sequence value.
 TIEBREAK_COLUMNS = [*TEXT_COLUMNS, "created"]
 
-# Width of the time slices that split one key's history across tasks (see with_neighbor).
-# An ordinary key has about one version per slice either way, so narrow slices cost
-# nothing; a hot key is cut into at most 525,600 slices a year, each a small task,
-# and its boundary table of one row per slice still fits one task.
+# Rows of one key that a window by key may hold; a key with more has its history cut into time slices.
+ROWS_PER_WINDOW = 100_000
+# Width of those slices.
 DEFAULT_SLICE_SECONDS = 60
+# Slices that are looked through together (a day's), so that no task meets all slices of a key.
+SLICES_PER_GROUP = 1440
 
 
 def is_valid_change(key: str = KEY, sequence: str = SEQUENCE) -> Column:
@@ -112,9 +115,42 @@ def versions(feed: DataFrame, base: DataFrame) -> DataFrame:
     return reduce_images(both)
 
 
+def heavy_keys(df: DataFrame, keys: Sequence[str] = (KEY,), rows_per_window: int = ROWS_PER_WINDOW) -> DataFrame | None:
+    """Keys with more rows than one window should hold, counted now; None if there are none."""
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    heavy = counts.where(F.col("_rows") > rows_per_window).select(*keys).checkpoint()
+    return None if heavy.isEmpty() else heavy
+
+
+def _in_slices(df: DataFrame, keys: Sequence[str], time_col: str, heavy: DataFrame, slice_seconds: int) -> DataFrame:
+    """``df`` with ``_slice``: the time slice of a row if its key is heavy, else null."""
+    number = F.floor(F.unix_micros(F.col(time_col)) / F.lit(slice_seconds * 1_000_000))
+    marked = join_checked(df, heavy.withColumn("_heavy", F.lit(True)), list(keys), "left")
+    return marked.withColumn("_slice", F.when(F.col("_heavy"), number)).drop("_heavy")
+
+
+def _beyond_slice(per_slice: DataFrame, keys: Sequence[str], value: str, later: bool = False) -> DataFrame:
+    """For each (keys, _slice) as ``_outer`` the greatest value of earlier slices, or the least of later ones.
+
+    Slices are compared within their group first and groups with each other then, so
+    a window holds ``SLICES_PER_GROUP`` slices, or one row for each group.
+    """
+    pick, best = (F.min, F.least) if later else (F.max, F.greatest)
+    others = (1, Window.unboundedFollowing) if later else (Window.unboundedPreceding, -1)
+    grouped = per_slice.withColumn("_group", F.floor(F.col("_slice") / F.lit(SLICES_PER_GROUP)))
+    near = pick(value).over(Window.partitionBy(*keys, "_group").orderBy("_slice").rowsBetween(*others))
+    groups = grouped.groupBy(*keys, "_group").agg(pick(value).alias("_best"))
+    far = pick("_best").over(Window.partitionBy(*keys).orderBy("_group").rowsBetween(*others))
+    groups = groups.select(*keys, "_group", far.alias("_far"))
+    both = grouped.withColumn("_near", near).join(groups, [*keys, "_group"])
+    return both.select(*keys, "_slice", best("_near", "_far").alias("_outer"))
+
+
 def with_neighbor(
     df: DataFrame,
     columns: Sequence[str],
+    heavy: DataFrame | None,
     keys: Sequence[str] = (KEY,),
     sequence: str = SEQUENCE,
     direction: str = "previous",
@@ -123,40 +159,33 @@ def with_neighbor(
 ) -> DataFrame:
     """Attach the previous (or next) row of the same key by sequence.
 
-    ``df`` holds one row per (keys, sequence).  A plain window partitioned by
-    key would put the whole history of a hot key into one task, so the history
-    is cut into time slices: neighbours are found inside each (key, slice)
-    window, and the first (or last) row of a slice takes the boundary row of the
-    nearest non-empty slice before (or after) it.  That boundary table has one
-    row per (key, slice), so even a key holding a third of all rows is spread
-    over as many tasks as it has slices.  The result is exact.
+    ``df`` holds one row per (keys, sequence), and ``heavy`` the keys that
+    :func:`heavy_keys` finds in it. Ordinary keys take one window each. The history of a
+    heavy key is cut into time slices, each a window of its own; the first (or last) row
+    of a slice finds the time of its neighbour among the slices' outermost times, and
+    then fetches that row. The result is the same either way.
 
     Adds ``<prefix><sequence>`` and ``<prefix><column>`` for each of ``columns``.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
+    step, edge = (F.lag, F.max) if direction == "previous" else (F.lead, F.min)
     fields = [sequence, *[c for c in columns if c != sequence]]
-    micros = F.lit(slice_seconds * 1_000_000)
-    sliced = df.withColumn("_slice", F.floor(F.unix_micros(F.col(sequence)) / micros))
     packed = F.struct(*[F.col(c) for c in fields])
-    inner = Window.partitionBy(*keys, "_slice").orderBy(F.col(sequence))
-    if direction == "previous":
-        sliced = sliced.withColumn("_nb", F.lag(packed).over(inner))
-        edge = sliced.groupBy(*keys, "_slice").agg(F.max(packed).alias("_edge"))
-        across = Window.partitionBy(*keys).orderBy("_slice")
-        edge = edge.select(*keys, "_slice", F.lag("_edge").over(across).alias("_outer"))
-    else:
-        sliced = sliced.withColumn("_nb", F.lead(packed).over(inner))
-        edge = sliced.groupBy(*keys, "_slice").agg(F.min(packed).alias("_edge"))
-        across = Window.partitionBy(*keys).orderBy("_slice")
-        edge = edge.select(*keys, "_slice", F.lead("_edge").over(across).alias("_outer"))
-    joined = sliced.join(edge, [*keys, "_slice"], "left")
-    nb = F.coalesce(F.col("_nb"), F.col("_outer"))
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
-        *[nb.getField(c).alias(f"{prefix}{c}") for c in fields],
-    )
-    return out
+
+    def named(neighbour: Column) -> list[Column]:
+        return [*[F.col(c) for c in df.columns], *[neighbour.getField(c).alias(f"{prefix}{c}") for c in fields]]
+
+    if heavy is None:
+        found = df.withColumn("_nb", step(packed).over(Window.partitionBy(*keys).orderBy(sequence)))
+        return found.select(*named(F.col("_nb")))
+    sliced = _in_slices(df, keys, sequence, heavy, slice_seconds)
+    times = sliced.where(F.col("_slice").isNotNull()).groupBy(*keys, "_slice").agg(edge(sequence).alias("_time"))
+    outer = _beyond_slice(times, keys, "_time", later=direction == "next").where(F.col("_outer").isNotNull())
+    rows = df.select(*keys, F.col(sequence).alias("_outer"), packed.alias("_far_row"))
+    outer = outer.join(rows, [*keys, "_outer"]).drop("_outer")
+    sliced = sliced.withColumn("_nb", step(packed).over(Window.partitionBy(*keys, "_slice").orderBy(sequence)))
+    return sliced.join(outer, [*keys, "_slice"], "left").select(*named(F.coalesce("_nb", "_far_row")))
 
 
 def state_as_of(vers: DataFrame, instant: str, inclusive: bool, keys: Sequence[str] = (KEY,)) -> DataFrame:
@@ -172,21 +201,20 @@ def max_before(
     order_col: str,
     value_col: str,
     out: str,
+    heavy: DataFrame | None,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
 ) -> DataFrame:
     """Per key, the greatest ``value_col`` over rows whose ``order_col`` is strictly smaller.
 
-    ``df`` holds one row per (keys, order_col).  Computed as a running maximum
-    inside (key, time slice) windows plus a prefix maximum over the per-slice
-    maxima, so a hot key is spread over its slices.
+    ``df`` holds one row per (keys, order_col), and ``heavy`` its heavy keys, whose
+    rows are cut into time slices as in :func:`with_neighbor`.
     """
-    micros = F.lit(slice_seconds * 1_000_000)
-    sliced = df.withColumn("_slice", F.floor(F.unix_micros(F.col(order_col)) / micros))
-    inner = Window.partitionBy(*keys, "_slice").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    sliced = sliced.withColumn("_in", F.max(value_col).over(inner))
-    per_slice = sliced.groupBy(*keys, "_slice").agg(F.max(value_col).alias("_m"))
-    across = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = per_slice.select(*keys, "_slice", F.max("_m").over(across).alias("_out"))
-    joined = sliced.join(per_slice, [*keys, "_slice"], "left")
-    best = F.greatest(F.col("_in"), F.col("_out"))
-    return joined.select(*[F.col(c) for c in df.columns], best.alias(out))
+    earlier = (Window.unboundedPreceding, -1)
+    if heavy is None:
+        return df.withColumn(out, F.max(value_col).over(Window.partitionBy(*keys).orderBy(order_col).rowsBetween(*earlier)))
+    sliced = _in_slices(df, keys, order_col, heavy, slice_seconds)
+    per_slice = sliced.where(F.col("_slice").isNotNull()).groupBy(*keys, "_slice").agg(F.max(value_col).alias("_best_in"))
+    outer = _beyond_slice(per_slice, keys, "_best_in")
+    inner = F.max(value_col).over(Window.partitionBy(*keys, "_slice").orderBy(order_col).rowsBetween(*earlier))
+    joined = sliced.withColumn("_in", inner).join(outer, [*keys, "_slice"], "left")
+    return joined.select(*[F.col(c) for c in df.columns], F.greatest("_in", "_outer").alias(out))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbflow.functions import periods
 from ebbflow.functions.jsonl import roundtrip
 from ebbflow.model import FEED_COLUMNS, KEY, LAND_PATH, PAYLOAD_COLUMNS, SEQUENCE, TEXT_COLUMNS
-from ebbflow.operators.changes import DEFAULT_SLICE_SECONDS, feed_versions, max_before, valid_changes
+from ebbflow.operators.changes import DEFAULT_SLICE_SECONDS, feed_versions, heavy_keys, max_before, valid_changes
 from ebbflow.operators.joins import join_checked
 from ebbflow.operators.sketches import QUANTILE_ACCURACY, lower_quantile_exact
 from ebbflow.session import ensure_utc
@@ -211,7 +211,7 @@ def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     files = _files(spark, folder).select(LAND_PATH, F.col("landed_at").alias("arrived"))
     arrivals = join_checked(valid, files, LAND_PATH).distinct()
     newest = arrivals.groupBy(KEY, "arrived").agg(F.max(SEQUENCE).alias("_m"))
-    before = max_before(newest, [KEY], "arrived", "_m", "newest_before").select(KEY, "arrived", "newest_before")
+    before = max_before(newest, [KEY], "arrived", "_m", "newest_before", heavy_keys(newest)).select(KEY, "arrived", "newest_before")
     out = arrivals.join(before, [KEY, "arrived"]).where(F.col("newest_before") > F.col(SEQUENCE))
     return out.select(KEY, SEQUENCE, LAND_PATH, "arrived", "newest_before")
 

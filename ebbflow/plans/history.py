@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbflow.model import KEY, PAYLOAD_COLUMNS, SEQUENCE, TEXT_COLUMNS
 from ebbflow.operators import history
-from ebbflow.operators.changes import state_as_of, valid_changes, versions, with_neighbor
+from ebbflow.operators.changes import heavy_keys, state_as_of, valid_changes, versions, with_neighbor
 from ebbflow.session import ensure_utc
 from ebbflow.sources.tables import read_input
 
@@ -39,7 +39,7 @@ def noop_updates(spark: SparkSession, folder: str) -> DataFrame:
 def address_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Moves between countries across consecutive versions, counted per (from, to)."""
     v = all_versions(spark, folder).select(KEY, SEQUENCE, "address_country")
-    p = with_neighbor(v, ["address_country"])
+    p = with_neighbor(v, ["address_country"], heavy_keys(v))
     moved = p.where(
         F.col("address_country").isNotNull()
         & F.col("prev_address_country").isNotNull()

@@ -1,11 +1,12 @@
-"""Neighbour lookups and type 2 history against brute force, with time slices small enough to split keys."""
+"""Neighbour lookups and type 2 history against brute force, with and without keys cut into time slices."""
 
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from ebbflow.operators.changes import max_before, with_neighbor
+from ebbflow.operators.changes import heavy_keys, max_before, with_neighbor
 from ebbflow.operators.history import history_states
 
 BASE = dt.datetime(2022, 1, 1)
@@ -22,13 +23,20 @@ def sample(seed=7, keys=4, per_key=40):
     return rows
 
 
-def test_previous_and_next_match_brute_force(spark):
+# No key, only the hot key, and every key is cut into slices of a minute or so, over several groups of slices.
+CUTS = pytest.mark.parametrize("rows_per_window", [1000, 100, 0])
+
+
+@CUTS
+def test_previous_and_next_match_brute_force(spark, rows_per_window):
     rows = sample()
     df = spark.createDataFrame(rows, "id bigint, modified timestamp, v string")
+    heavy = heavy_keys(df, rows_per_window=rows_per_window)
+    assert (heavy.count() if heavy else 0) == {1000: 0, 100: 1, 0: 4}[rows_per_window]
     for direction in ("previous", "next"):
         got = {
             (r.id, r.modified): (r.nb_modified, r.nb_v)
-            for r in with_neighbor(df, ["v"], direction=direction, prefix="nb_", slice_seconds=3600).collect()
+            for r in with_neighbor(df, ["v"], heavy, direction=direction, prefix="nb_").collect()
         }
         by_key = {}
         for k, m, v in rows:
@@ -41,27 +49,31 @@ def test_previous_and_next_match_brute_force(spark):
                 assert got[(k, m)] == want
 
 
-def test_max_before_matches_brute_force(spark):
+@CUTS
+def test_max_before_matches_brute_force(spark, rows_per_window):
     rows = sample(seed=3)
     df = spark.createDataFrame([(k, m, len(v or "")) for k, m, v in rows], "id bigint, arrived timestamp, x int")
-    got = {(r.id, r.arrived): r.best for r in max_before(df, ["id"], "arrived", "x", "best", slice_seconds=1800).collect()}
+    heavy = heavy_keys(df, rows_per_window=rows_per_window)
+    got = {(r.id, r.arrived): r.best for r in max_before(df, ["id"], "arrived", "x", "best", heavy).collect()}
     for k, m, _ in rows:
         earlier = [len(v or "") for k2, m2, v in rows if k2 == k and m2 < m]
         assert got[(k, m)] == (max(earlier) if earlier else None)
 
 
-def test_history_merges_repeats_and_links_states(spark):
+@CUTS
+def test_history_merges_repeats_and_links_states(spark, rows_per_window):
     cols = ["title", "first_name", "last_name", "dob", "job", "contact_phone", "contact_email", "address_no",
             "address_city", "address_country", "address_postcode", "address_street"]
     t = [BASE + dt.timedelta(days=d) for d in range(5)]
     texts = ["a", "a", "b", "b", "a"]
     rows = [(1, *([x] + [None] * 11), t[0], t[i]) for i, x in enumerate(texts)]
     schema = "id bigint, " + ", ".join(f"{c} string" for c in cols) + ", created timestamp, modified timestamp"
-    h = history_states(spark.createDataFrame(rows, schema), slice_seconds=86_400)
+    h = history_states(spark.createDataFrame(rows, schema), rows_per_window)
     got = sorted((r.title, r.valid_from, r.valid_to, r.is_current) for r in h.collect())
     assert got == sorted([("a", t[0], t[2], False), ("b", t[2], t[4], False), ("a", t[4], None, True)])
 
 
 def test_history_of_empty_input_is_empty(spark):
     df = spark.createDataFrame([], "id bigint, modified timestamp, v string")
-    assert with_neighbor(df, ["v"]).where(F.lit(True)).count() == 0
+    assert heavy_keys(df) is None
+    assert with_neighbor(df, ["v"], None).where(F.lit(True)).count() == 0
