@@ -27,7 +27,7 @@ def landing_write(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     feed = read_input(spark, folder, "feed_rows")
     root = f"{scratch_dir(spark, 'landing-write')}/raw/crm/customer"
-    write_days(feed.select(*FEED_COLUMNS), root, SEQUENCE, file_prefix="crm_customer")
+    write_days(feed.select(*FEED_COLUMNS), root, SEQUENCE)
     return day_dir_counts(spark, root)
 
 
@@ -38,7 +38,7 @@ def dataset_replace(spark: SparkSession, folder: str, week: tuple[str, str] = RE
     dest = f"{scratch_dir(spark, 'publish')}/customer"
     for rows in (feed, feed.where(F.to_date(SEQUENCE).between(F.lit(week[0]), F.lit(week[1])))):
         staged = publish.staging_path(spark, dest)
-        write_days(rows, staged, SEQUENCE, file_prefix="crm_customer")
+        write_days(rows, staged, SEQUENCE)
         publish.publish(spark, staged)
     return day_dir_counts(spark, publish.published(spark, dest))
 

@@ -127,8 +127,9 @@ def write_days(
     Rows with a null time are not written.  Times keep six fraction digits.  Each
     day is cut into ``ceil(rows / rows_per_file)`` hash slices, so a heavy day is
     written by many tasks and files stay bounded.  The rows are written once by
-    Spark into a staging folder beside ``root`` and each file is then moved into
-    place (metadata only).  Returns the day directories written.
+    Spark into a staging folder below ``root``; then each new day directory is moved
+    into place as a whole.  Files are moved one by one only into a day that has some
+    already, or where ``file_prefix`` names them.  Returns the day directories written.
     """
     spark = df.sparkSession
     columns = columns or df.columns
@@ -152,12 +153,16 @@ def write_days(
             continue
         day = name[len("_day="):]
         day_dir = f"{day[0:4]}/{day[4:6]}/{day[6:8]}"
-        base = f"{file_prefix}_{day}" if file_prefix else "part"
+        target = f"{root.rstrip('/')}/{day_dir}"
+        days.append(day_dir)
+        if not file_prefix and not fs.exists(spark, target):
+            fs.rename(spark, f"{staging}/{name}", target)
+            continue
         parts = sorted(p for p in fs.list_names(spark, f"{staging}/{name}") if p.endswith(".json"))
         for i, part in enumerate(parts):
             number = f"_{i:05d}" if len(parts) > 1 else ""
-            fs.rename(spark, f"{staging}/{name}/{part}", f"{root.rstrip('/')}/{day_dir}/{base}{number}.json")
-        days.append(day_dir)
+            # Spark's own names never repeat.
+            fs.rename(spark, f"{staging}/{name}/{part}", f"{target}/{file_prefix}_{day}{number}.json" if file_prefix else f"{target}/{part}")
     fs.delete(spark, staging)
     return sorted(days)
 

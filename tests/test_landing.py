@@ -59,6 +59,14 @@ def test_write_days_uses_bare_date_directories(spark, tmp_root):
     assert sorted((r.id, r.modified) for r in back) == sorted((i, t[i]) for i in range(3))
 
 
+def test_landing_again_adds_to_days_that_have_files(spark, tmp_root):
+    df = spark.createDataFrame([(1, dt.datetime(2022, 1, 1)), (2, dt.datetime(2022, 1, 2))], "id bigint, modified timestamp")
+    write_days(df, tmp_root, "modified")
+    write_days(df.where("id = 1"), tmp_root, "modified")
+    assert sorted(r.id for r in read_landed(spark, tmp_root, df.schema, lineage=False).collect()) == [1, 1, 2]
+    assert sorted(os.listdir(tmp_root)) == ["2022"]
+
+
 def test_glob_selects_days_and_missing_days_give_no_rows(spark, tmp_root):
     for day in ("2022/01/05", "2022/01/15", "2022/02/15"):
         write_file(f"{tmp_root}/{day}/f.json", ['{"id": 1, "modified": "2022-01-05 00:00:00"}'])
