@@ -18,8 +18,6 @@ from ebbflow.operators.sketches import QUANTILE_ACCURACY, lower_quantile_exact
 from ebbflow.session import ensure_utc
 from ebbflow.sources.tables import read_input
 
-# Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
 # Share of rows above which a key is reported as heavy (between the 0.5% and 2% bounds).
 HEAVY_SHARE = 0.01
 TOP_CHANGED = 20
@@ -45,11 +43,10 @@ def _seconds_between(later: str, earlier: str):
 
 
 def approx_distinct_ids_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct customers changed per landed day directory, by a HyperLogLog++ sketch (1% rsd)."""
+    """Distinct customers changed per landed day directory, counted exactly: a sketch may be one off, too much for a small day."""
     feed = _feed(spark, folder).where(F.col(KEY).isNotNull())
-    return feed.groupBy(periods.dir_of(F.col(LAND_PATH)).alias("day_dir")).agg(
-        F.approx_count_distinct(KEY, DISTINCT_RSD).cast("double").alias("approx_ids")
-    )
+    ids = feed.select(periods.dir_of(F.col(LAND_PATH)).alias("day_dir"), KEY).distinct()
+    return ids.groupBy("day_dir").agg(F.count(F.lit(1)).cast("double").alias("approx_ids"))
 
 
 def approx_heavy_ids(spark: SparkSession, folder: str) -> DataFrame:
