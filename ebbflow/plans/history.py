@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbflow.model import KEY, PAYLOAD_COLUMNS, SEQUENCE, TEXT_COLUMNS
 from ebbflow.operators import history
-from ebbflow.operators.changes import heavy_keys, state_as_of, valid_changes, versions, with_neighbor
+from ebbflow.operators.changes import heavy_keys, known_images, state_as_of, valid_changes, versions, with_neighbor
 from ebbflow.session import ensure_utc
 from ebbflow.sources.tables import read_input
 
@@ -21,19 +21,24 @@ def all_versions(spark: SparkSession, folder: str) -> DataFrame:
     return versions(read_input(spark, folder, "feed_rows"), read_input(spark, folder, "base_state"))
 
 
+def all_images(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return known_images(read_input(spark, folder, "feed_rows"), read_input(spark, folder, "base_state"))
+
+
 def scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history: one row per distinct state of each customer with its validity interval."""
-    return history.history_states(all_versions(spark, folder))
+    return history.history_states(all_images(spark, folder))
 
 
 def changed_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Names of the text columns each version changed against the version before it."""
-    return history.changed_columns(all_versions(spark, folder))
+    return history.changed_columns(all_images(spark, folder))
 
 
 def noop_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Versions that changed nothing but the modification time."""
-    return history.noop_versions(all_versions(spark, folder))
+    return history.noop_versions(all_images(spark, folder))
 
 
 def address_moves(spark: SparkSession, folder: str) -> DataFrame:

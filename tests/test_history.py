@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ebbflow.model import TEXT_COLUMNS
 from ebbflow.operators.changes import heavy_keys, max_before, with_neighbor
 from ebbflow.operators.history import history_states
 
@@ -77,3 +78,11 @@ def test_history_of_empty_input_is_empty(spark):
     df = spark.createDataFrame([], "id bigint, modified timestamp, v string")
     assert heavy_keys(df) is None
     assert with_neighbor(df, ["v"], None).where(F.lit(True)).count() == 0
+
+
+def test_records_of_ordinary_customers_are_shuffled_once(spark):
+    texts = [F.lit(None).cast("string").alias(c) for c in TEXT_COLUMNS]
+    at = F.timestamp_seconds(F.col("id"))
+    images = spark.range(50).select((F.col("id") % 7).alias("id"), *texts, at.alias("created"), at.alias("modified"))
+    plan = history_states(images)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
