@@ -179,3 +179,15 @@ def test_purge_rewrites_only_files_with_expired_customers(spark, tmp_root):
     assert texts == {"01/a.json": "odd line\n", "01/b.json": "", "02/c.json": '{"id": 2}\n'}
     assert os.stat(f"{tmp_root}/2022/01/02/c.json").st_ino == kept.st_ino
     assert retention.purge_landed(spark, tmp_root, loads.customer_schema(), expired) == 0
+
+
+def test_many_files_are_listed_at_once(spark, tmp_root, monkeypatch):
+    def one_folder(*_):
+        raise AssertionError("listed a single folder")
+
+    monkeypatch.setattr(fs, "list_names", one_folder)
+    rows = spark.createDataFrame([(f"2022/01/{d:02d}/a b%{d}.json", f"line {d}") for d in range(1, 21)], "path string, line string")
+    assert write_lines_at(rows, tmp_root, "path", "line") == 20
+    assert write_lines_at(rows.where("line = 'line 7'").withColumn("line", F.lit("new")), tmp_root, "path", "line", replace=True) == 1
+    found = {r.value for r in spark.read.text(f"{tmp_root}/*/*/*").collect()}
+    assert found == {f"line {d}" for d in range(1, 21) if d != 7} | {"new"}
