@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbflow.model import KEY, PAYLOAD_COLUMNS, SEQUENCE, TEXT_COLUMNS
+from ebbflow.operators.changes import ROWS_PER_WINDOW, heavy_keys
 
 
 def _state() -> Column:
@@ -20,7 +21,7 @@ def _state() -> Column:
     return F.struct(SEQUENCE, *TEXT_COLUMNS)
 
 
-def net_changes(changes: DataFrame, base: DataFrame, load_col: str) -> DataFrame:
+def net_changes(changes: DataFrame, base: DataFrame, load_col: str, rows_per_window: int = ROWS_PER_WINDOW) -> DataFrame:
     """load_col, op and the record for each key that a load leaves with another time or other texts.
 
     A new key gives one row with op ``insert``, a changed one ``update_before`` and
@@ -28,11 +29,24 @@ def net_changes(changes: DataFrame, base: DataFrame, load_col: str) -> DataFrame
     in the order of ``load_col`` (not null). What is overtaken within a load, older
     changes and replays give nothing. Of records alike in time and texts the one
     that was there first stays, and the one with the latest ``created`` within a load.
+
+    Records are dealt out by key once. Only those of a key with more than
+    ``rows_per_window`` changes are first reduced where they are.
     """
     columns = [KEY, load_col, _state().alias("state"), "created"]
     first = base.withColumn(load_col, F.lit(None).cast(changes.schema[load_col].dataType)).select(*columns)
-    own = changes.select(*columns).groupBy(KEY, load_col).agg(F.max(F.struct("state", "created")).alias("own"))
-    images = own.unionByName(first.select(KEY, load_col, F.struct("state", "created").alias("own")))
+    records = changes.select(*columns).unionByName(first)
+    heavy = heavy_keys(changes, rows_per_window=rows_per_window)
+    if heavy is None:
+        return _followed(records.repartition(KEY), load_col)
+    few = F.broadcast(heavy)
+    ordinary = records.join(few, KEY, "left_anti").repartition(KEY)
+    return _followed(ordinary, load_col).unionByName(_followed(records.join(few, KEY, "left_semi"), load_col))
+
+
+def _followed(records: DataFrame, load_col: str) -> DataFrame:
+    """The net changes of some keys, given all their records; those from before the first load have none."""
+    images = records.groupBy(KEY, load_col).agg(F.max(F.struct("state", "created")).alias("own"))
     # The running maximum takes the state alone; the load that brought it comes first among equals.
     ranked = images.withColumn("turn", F.row_number().over(Window.partitionBy(KEY).orderBy(load_col)))
     earlier = Window.partitionBy(KEY).orderBy(load_col).rowsBetween(Window.unboundedPreceding, -1)
