@@ -23,7 +23,10 @@ def connected_components(members: DataFrame, node: str, group: str) -> DataFrame
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
     m = members.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
-    m = m.checkpoint()
+    every = m.checkpoint()
+    # A group of one node links nothing, so most nodes of sparse groups are settled at once.
+    linking = every.groupBy(group).agg(F.count(F.lit(1)).alias("_nodes")).where("_nodes > 1").select(group)
+    m = every.join(linking, group, "left_semi").checkpoint()
     labels = m.select(node).distinct().withColumn("component", F.col(node)).checkpoint()
     while True:  # labels only ever fall, so this ends
         group_min = m.join(labels, node).groupBy(group).agg(F.min("component").alias("_g"))
@@ -46,4 +49,5 @@ def connected_components(members: DataFrame, node: str, group: str) -> DataFrame
         moved = jumped.where(F.col("_moved")).limit(1).count()
         labels = jumped.drop("_moved")
         if moved == 0:
-            return labels
+            break
+    return every.select(node).distinct().join(labels, node, "left").select(node, F.coalesce("component", node).alias("component"))

@@ -38,3 +38,8 @@ def test_partition_glob_reads_only_selected_days(spark, tmp_root):
             f.write('{"id": 1}\n')
     files = read_landed(spark, tmp_root, customer_schema(), "2022/0[12]/*").inputFiles()
     assert sorted(f.split("/")[-3] for f in files) == ["01", "02"]
+
+
+def test_contacts_are_found_without_shuffling_addresses(spark, sf001):
+    p = plan(current_state.latest_contact_directory(spark, sf001))
+    assert "contact_email" in p and "address_" not in p
