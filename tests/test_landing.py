@@ -10,7 +10,7 @@ from ebbflow.plans import loads, retention
 from ebbflow.sources import publish
 from ebbflow.sources.landing import read_landed, relative_source, write_days, write_lines_at
 from ebbflow.sources.schemas import from_document, load_schema, save_schema, to_document
-from ebbflow.sources.tables import read_snapshot
+from ebbflow.sources.tables import read_snapshot, write_snapshot
 from ebbflow.sources import fs
 
 
@@ -191,3 +191,9 @@ def test_many_files_are_listed_at_once(spark, tmp_root, monkeypatch):
     assert write_lines_at(rows.where("line = 'line 7'").withColumn("line", F.lit("new")), tmp_root, "path", "line", replace=True) == 1
     found = {r.value for r in spark.read.text(f"{tmp_root}/*/*/*").collect()}
     assert found == {f"line {d}" for d in range(1, 21) if d != 7} | {"new"}
+
+
+def test_snapshots_take_little_room(spark, tmp_root):
+    folder = write_snapshot(spark.range(3), f"{tmp_root}/table")
+    parts = [n for n in os.listdir(folder) if n.startswith("part-")]
+    assert parts and all(n.endswith(".zstd.parquet") for n in parts)
